@@ -81,15 +81,20 @@ def last_value(keys: Column, values: Column, key: str) -> Column:
     return F.when(pos_from_end > 0, F.when(nested, raw_non_bmp(v)).otherwise(v))
 
 
-def decode_json_object(text: Column, valid: Column | None = None) -> Column:
-    """Decode a payload's text into ``struct<state, keys, user_id, emoji_type, timestamp_text>``.
+def parsed_object(text: Column, valid: Column | None = None) -> Column:
+    """The payload's object map, NULL unless it is a JSON object (and, when
+    ``valid`` is given, unless the bytes were valid UTF-8)."""
+    m = json_object_map(text)
+    return m if valid is None else F.when(valid, m)
+
+
+def fields_of(m: Column) -> Column:
+    """``struct<state, keys, user_id, emoji_type, timestamp_text>`` of a parsed object map.
 
-    ``valid`` marks whether the original bytes were valid UTF-8; text that is
-    not is malformed whatever it parses to.
+    Reference the map through a column computed once per row (see
+    :func:`applause.operators.decode.decode_records`): the parse sits under
+    conditions, where common-subexpression elimination cannot share it.
     """
-    m = json_object_map(text)
-    if valid is not None:
-        m = F.when(valid, m)
     keys = F.map_keys(m)
     values = F.map_values(m)
     has_all = F.lit(True)
@@ -118,8 +123,13 @@ def valid_utf8(value: Column) -> Column:
     return F.is_valid_utf8(value.cast("string"))
 
 
+def decode_json_object(text: Column, valid: Column | None = None) -> Column:
+    """Parse and decode text in one expression; for small inputs and tests."""
+    return fields_of(parsed_object(text, valid))
+
+
 def decode_payload(value: Column) -> Column:
-    """Decode binary payload bytes; see :func:`decode_json_object`."""
+    """Decode binary payload bytes in one expression; see :func:`fields_of`."""
     return decode_json_object(payload_text(value), valid_utf8(value))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from applause.functions.event_time import parse_event_time
-from applause.functions.payload import MALFORMED, decode_payload
+from applause.functions.payload import MALFORMED, fields_of, parsed_object, payload_text, valid_utf8
 
 TYPED_COLUMNS = [
     "partition",
@@ -31,7 +31,12 @@ def decode_records(topic: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     ``extra`` may name ``keys`` (the object's top-level key names, repeats
     included), ``value`` or ``size`` (the payload's length in bytes) to keep.
     """
-    d = decode_payload(F.col("value")).alias("d")
+    carry = [c for c in topic.columns if c in ("partition", "offset", "timestamp", "value", "keys", "vtype")]
+    parsed = topic.select(*carry, parsed_object(payload_text(F.col("value")), valid_utf8(F.col("value"))).alias("_m"))
+    # A one-element explode keeps the parse in its own projection: the
+    # optimizer cannot inline it into later filters and projections.
+    parsed = parsed.select(*carry, F.explode(F.array("_m")).alias("_m"))
+    d = fields_of(F.col("_m")).alias("d")
     cols = [
         F.col("partition"),
         F.col("offset"),
@@ -49,12 +54,16 @@ def decode_records(topic: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
             cols.append(F.octet_length("value").alias("size"))
         else:
             cols.append(F.col(name))
-    return topic.select(d, *[F.col(c) for c in topic.columns]).select(*cols)
+    return parsed.select(d, *[F.col(c) for c in carry]).select(*cols)
 
 
 def distinct_records(df: DataFrame) -> DataFrame:
-    """One row per (partition, offset); copies are identical, so any one is kept."""
-    return df.dropDuplicates(["partition", "offset"])
+    """One row per (partition, offset).
+
+    Copies of a record are identical in every column, so a hash ``distinct``
+    over the projected columns keeps exactly one of each.
+    """
+    return df.distinct()
 
 
 def typed_reactions(topic: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:

@@ -9,8 +9,15 @@ from applause.functions.payload import MALFORMED
 from applause.operators.decode import decode_records
 from applause.sources.tables import read_table
 
-COUNTED = (F.col("state") != F.lit(MALFORMED)) & F.col("event_time").isNotNull()
-NOT_MALFORMED = F.col("state") != F.lit(MALFORMED)
+
+
+def is_counted() -> Column:
+    """Records the reaction counts use: decodable objects with an event time."""
+    return (F.col("state") != F.lit(MALFORMED)) & F.col("event_time").isNotNull()
+
+
+def not_malformed() -> Column:
+    return F.col("state") != F.lit(MALFORMED)
 
 
 def records(
@@ -32,9 +39,11 @@ def records(
     if where is not None:
         df = df.filter(where)
     keep = ["partition", "offset"] + [c for c in columns if c not in ("partition", "offset")]
-    return df.select(*keep).dropDuplicates(["partition", "offset"])
+    # Copies of a record are identical, so a hash distinct over the kept
+    # columns leaves one row per (partition, offset).
+    return df.select(*keep).distinct()
 
 
 def counted_records(spark: SparkSession, root: str, columns: list[str], topic: DataFrame | None = None) -> DataFrame:
     """Records the reaction counts use (not malformed, with an event time)."""
-    return records(spark, root, columns, COUNTED, topic=topic)
+    return records(spark, root, columns, is_counted(), topic=topic)

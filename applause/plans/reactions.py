@@ -18,7 +18,7 @@ from applause.functions.timebuckets import (
 )
 from applause.operators.counts import reaction_summary, scaled
 from applause.operators.decode import TYPED_COLUMNS
-from applause.plans.common import NOT_MALFORMED, counted_records, records
+from applause.plans.common import not_malformed, counted_records, records
 from applause.session import job_dir
 from applause.sources.sinks import replace_table
 from applause.sources.tables import read_table
@@ -237,7 +237,7 @@ def encode_reactions(spark: SparkSession, root: str) -> DataFrame:
 def emoji_census(spark: SparkSession, root: str) -> DataFrame:
     """Every distinct emoji text with its records, distinct senders, length in
     code points and whether it is one of the ten standard reactions."""
-    r = records(spark, root, ["emoji_type", "user_id"], NOT_MALFORMED)
+    r = records(spark, root, ["emoji_type", "user_id"], not_malformed())
     out = r.groupBy("emoji_type").agg(
         F.count(F.lit(1)).alias("records"), F.count_distinct("user_id").alias("users")
     )

@@ -12,7 +12,7 @@ from applause.operators.counts import reaction_summary
 from applause.operators.decode import decode_records
 from applause.operators.quantiles import exact_quantiles
 from applause.operators.sequences import prefix_max_before
-from applause.plans.common import COUNTED, NOT_MALFORMED, counted_records, records
+from applause.plans.common import is_counted, not_malformed, counted_records, records
 from applause.session import job_dir
 from applause.sources.sinks import replace_table
 from applause.sources.tables import read_table
@@ -28,7 +28,7 @@ def payload_quarantine(spark: SparkSession, root: str) -> DataFrame:
         spark,
         root,
         ["create_time", "state", "timestamp_text", "event_time", "value"],
-        ~COUNTED,
+        ~is_counted(),
         extra=("value",),
     )
     reason = (
@@ -131,7 +131,7 @@ def dedup_resent_records(spark: SparkSession, root: str) -> DataFrame:
 def reaction_summary_deduplicated(spark: SparkSession, root: str) -> DataFrame:
     """Per emoji and minute, counts and scaled counts after resends are removed."""
     kept = resend_flags(_distinct_raw(spark, root)).filter(~F.col("resend"))
-    decoded = decode_records(kept.select("partition", "offset", "timestamp", "value")).filter(COUNTED)
+    decoded = decode_records(kept.select("partition", "offset", "timestamp", "value")).filter(is_counted())
     out = reaction_summary(decoded.select("emoji_type", "event_time"), seconds=MINUTE)
     return out.select("emoji_type", "window_start", "count", "scaled_count")
 
@@ -167,7 +167,7 @@ def timestamp_shape_census(spark: SparkSession, root: str) -> DataFrame:
         F.col("value"),
     )
     r = decode_records(decoded.withColumn("timestamp", F.lit(None).cast("timestamp")), ("keys", "vtype"))
-    r = r.filter(NOT_MALFORMED).select("partition", "offset", "keys", "vtype", "timestamp_text", "event_time")
+    r = r.filter(not_malformed()).select("partition", "offset", "keys", "vtype", "timestamp_text", "event_time")
     r = r.dropDuplicates(["partition", "offset"])
     text = F.col("timestamp_text")
     shape = F.when(~F.array_contains("keys", F.lit("timestamp")), F.lit("absent")).when(
@@ -184,7 +184,7 @@ def timestamp_shape_census(spark: SparkSession, root: str) -> DataFrame:
 def extra_key_census(spark: SparkSession, root: str) -> DataFrame:
     """Top-level keys producers add beyond user_id, emoji_type and timestamp:
     records holding each key and when it was first seen."""
-    r = records(spark, root, ["create_time", "keys"], NOT_MALFORMED, extra=("keys",))
+    r = records(spark, root, ["create_time", "keys"], not_malformed(), extra=("keys",))
     keys = r.select("create_time", F.explode(F.array_distinct("keys")).alias("key_name"))
     keys = keys.filter(~F.col("key_name").isin(*REQUIRED_KEYS))
     return keys.groupBy("key_name").agg(F.count(F.lit(1)).alias("records"), F.min("create_time").alias("first_time"))
@@ -331,7 +331,7 @@ def forwardable(spark: SparkSession, root: str, topic: DataFrame | None = None)
         spark,
         root,
         ["create_time", "user_id", "emoji_type"],
-        NOT_MALFORMED & (F.size("keys") > 0),
+        not_malformed() & (F.size("keys") > 0),
         extra=("keys",),
         topic=topic,
     )

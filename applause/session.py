@@ -33,14 +33,10 @@ def shared_dir(spark: SparkSession) -> str:
     when neither is set, as in a local test session, a private folder is made
     and registered so that later calls agree.
     """
-    path = spark.conf.get(CHECKPOINT_CONF, None)
+    path = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not path:
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="applause-"))
         path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        path = tempfile.mkdtemp(prefix="applause-")
-        spark.conf.set(CHECKPOINT_CONF, path)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
 

@@ -93,9 +93,22 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one table with its declared schema."""
+    """Read one table with its declared schema, spread over the cluster's cores."""
     use_utc(spark)
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    return spread(spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name)))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Repartition a scan that yields fewer splits than the cluster has cores.
+
+    A large table already arrives in many splits and is returned unchanged;
+    a small one (a few row groups) would otherwise be decoded by a handful of
+    tasks while the rest of the cluster idles.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
