@@ -250,3 +250,56 @@ def emoji_census(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+
+
+def reaction_volume_forecast(spark: SparkSession, root: str, history_days: int = 7) -> DataFrame:
+    """Next-hour reaction volume per emoji, to pre-scale fan-out clusters.
+
+    For each emoji and hour h (every hour of the data and the hour after it),
+    the seasonal level is the mean count at the same hour of day over up to
+    ``history_days`` earlier days; the forecast scales it by how the previous
+    hour ran against its own seasonal level, and falls back to the previous
+    hour's count when there is no history. Each hourly count is spread to the
+    hours it informs, so no ordered pass over the series is needed. ``actual``
+    is the observed count (NULL for the hour after the data).
+    """
+    c = counted_records(spark, root, ["emoji_type", "event_time"])
+    # NULL is an emoji group of its own; joins use a null-safe key pair.
+    hourly = c.groupBy(
+        F.col("emoji_type").isNull().alias("_null"),
+        F.coalesce("emoji_type", F.lit("")).alias("_e"),
+        (F.unix_micros(floor_to("event_time", HOUR)) / F.lit(HOUR * 1_000_000)).cast("long").alias("h"),
+    ).agg(F.count(F.lit(1)).alias("n"))
+    span = hourly.agg(F.min("h").alias("h0"), F.max("h").alias("h1")).first()
+    if span is None or span["h0"] is None:
+        return spark.createDataFrame(
+            [], "emoji_type string, hour_start timestamp, forecast double, actual bigint"
+        )
+    h0, h1 = int(span["h0"]), int(span["h1"])
+    seasonal_parts = hourly.select(
+        "_null", "_e", "n", F.explode(F.sequence(F.lit(1), F.lit(history_days))).alias("k"), "h"
+    ).select("_null", "_e", (F.col("h") + F.col("k") * 24).alias("h"), "n")
+    seasonal_sum = seasonal_parts.groupBy("_null", "_e", "h").agg(F.sum("n").alias("s"))
+    days_back = F.least(F.lit(history_days), ((F.col("h") - F.lit(h0)) / F.lit(24)).cast("long"))
+    targets = hourly.select("_null", "_e", (F.col("h") + 1).alias("h")).union(hourly.select("_null", "_e", "h")).distinct()
+    t = targets.filter(F.col("h") > F.lit(h0))
+    t = t.join(seasonal_sum, ["_null", "_e", "h"], "left").withColumn(
+        "seasonal", F.when(days_back > 0, F.coalesce("s", F.lit(0)) / days_back)
+    ).drop("s")
+    prev_days = F.least(F.lit(history_days), ((F.col("h") - F.lit(1) - F.lit(h0)) / F.lit(24)).cast("long"))
+    prev = seasonal_sum.select("_null", "_e", (F.col("h") + 1).alias("h"), F.col("s").alias("prev_s"))
+    t = t.join(prev, ["_null", "_e", "h"], "left").withColumn(
+        "prev_seasonal", F.when(prev_days > 0, F.coalesce("prev_s", F.lit(0)) / prev_days)
+    ).drop("prev_s")
+    t = t.join(hourly.select("_null", "_e", (F.col("h") + 1).alias("h"), F.col("n").alias("prev_n")), ["_null", "_e", "h"], "left")
+    t = t.join(hourly.select("_null", "_e", "h", F.col("n").alias("actual")), ["_null", "_e", "h"], "left")
+    prev_n = F.coalesce(F.col("prev_n"), F.lit(0)).cast("double")
+    ratio = F.when(F.col("prev_seasonal") > 0, prev_n / F.col("prev_seasonal")).otherwise(F.lit(1.0))
+    forecast = F.when(F.col("seasonal").isNotNull(), F.col("seasonal") * ratio).otherwise(prev_n)
+    actual = F.when(F.col("h") <= F.lit(h1), F.coalesce(F.col("actual"), F.lit(0)))
+    return t.select(
+        F.when(~F.col("_null"), F.col("_e")).alias("emoji_type"),
+        F.timestamp_micros(F.col("h") * F.lit(HOUR * 1_000_000)).alias("hour_start"),
+        forecast.alias("forecast"),
+        actual.cast("long").alias("actual"),
+    )
