@@ -22,13 +22,17 @@ _LAYOUT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def parse_event_time(text: Column) -> Column:
-    base = F.regexp_extract(text, ISO_PATTERN, 1)
-    frac = F.regexp_extract(text, ISO_PATTERN, 2)
-    zone = F.regexp_extract(text, ISO_PATTERN, 3)
-    normal = F.concat(
-        base,
-        F.lit("."),
-        F.rpad(F.substring(frac, 1, 6), 6, "0"),
-        F.when(zone.isin("", "Z"), F.lit("+00:00")).otherwise(zone),
-    )
+    """Event time of ISO-8601 text, NULL when the text is not one.
+
+    One pattern test guards the text; the parts are then cut by position:
+    the zone is a trailing ``Z`` or the last six characters when they start
+    with a sign (no other sign can follow the date in a matching text).
+    """
+    z = F.when(F.endswith(text, F.lit("Z")), F.lit(1)).when(
+        F.substring(text, -6, 1).isin("+", "-"), F.lit(6)
+    ).otherwise(F.lit(0))
+    n = F.length(text)
+    zone = F.when(z == 6, F.substring(text, -6, 6)).otherwise(F.lit("+00:00"))
+    frac = F.when(n - z > 20, F.substring(F.substring(text, 1, n - z), 21, 6)).otherwise(F.lit(""))
+    normal = F.concat(F.substring(text, 1, 19), F.lit("."), F.rpad(frac, 6, "0"), zone)
     return F.when(text.rlike(ISO_PATTERN), F.try_to_timestamp(normal, F.lit(_LAYOUT)))

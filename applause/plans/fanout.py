@@ -392,7 +392,7 @@ def user_feeds(spark: SparkSession, root: str) -> DataFrame:
         "seq",
         feed_line(F.col("kind"), F.col("user"), F.col("emoji"), F.col("cluster_id")).alias("line"),
     )
-    laid_out = out.repartitionByRange("client_id", "position").sortWithinPartitions("client_id", "position")
+    laid_out = out.sortWithinPartitions("client_id", "position")
     return replace_table(laid_out, job_dir(spark, "user_feeds", root))
 
 
