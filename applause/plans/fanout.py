@@ -260,7 +260,12 @@ def subscription_duration_stats(spark: SparkSession, root: str) -> DataFrame:
         F.avg("dur").alias("mean_s"),
         F.max("dur").alias("max_s"),
     )
-    med = exact_quantiles(s, ["cluster_id"], "dur", {"p50_s": 0.5})
+    closed = s.filter(F.col("effective_end").isNotNull()).withColumn(
+        "dur_us", F.unix_micros("effective_end") - F.unix_micros("start_ts")
+    )
+    med = exact_quantiles(closed, ["cluster_id"], "dur_us", {"p50_us": 0.5}).select(
+        "cluster_id", (F.col("p50_us") / F.lit(1_000_000.0)).alias("p50_s")
+    )
     base = spark.createDataFrame([(cid,) for cid, _ in c], "cluster_id string")
     out = base.join(stats, "cluster_id", "left").join(med, "cluster_id", "left")
     return out.select(

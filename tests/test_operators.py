@@ -115,3 +115,18 @@ def test_top_k_matches_full_sort(spark):
     pdf = df.toPandas().sort_values(["d", "n", "u"], ascending=[True, False, True])
     pdf["rank"] = pdf.groupby("d").cumcount() + 1
     assert_same_rows(got, pdf[pdf["rank"] <= 10], ["d", "rank", "u", "n"])
+
+
+def test_exact_quantiles_many_rounds_and_hot_group(spark):
+    rnd = np.random.default_rng(9)
+    hot = [("hot", int(v)) for v in rnd.integers(-10**12, 10**12, 3000)]
+    rows = hot + [("dup", 5)] * 7 + [("neg", -3), ("neg", -1), ("neg", -2)] + [(None, 1), (None, 9)]
+    df = spark.createDataFrame(rows, "k string, v long")
+    fr = {"p01": 0.01, "p50": 0.5, "p99": 0.99, "p100": 1.0}
+    got = exact_quantiles(df, ["k"], "v", fr, buckets=4).toPandas()
+    pdf = pd.DataFrame(rows, columns=["k", "v"])
+    for k, g in pdf.groupby("k", dropna=False):
+        vals = np.sort(g["v"].to_numpy())
+        row = got[got["k"].isna()].iloc[0] if pd.isna(k) else got[got["k"] == k].iloc[0]
+        for name, q in fr.items():
+            assert row[name] == vals[max(int(np.ceil(q * len(vals))), 1) - 1], (k, name)
