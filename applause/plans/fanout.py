@@ -10,7 +10,7 @@ from applause.functions.text import feed_line, kind_rank
 from applause.functions.timebuckets import HOUR, MINUTE, bucket_index, floor_to, plus_seconds, seconds_between
 from applause.operators.intervals import contained_in, tail_bucket
 from applause.operators.quantiles import exact_quantiles
-from applause.operators.sequences import positions, sessionize
+from applause.operators.sequences import positions, prefix_before, sessionize
 from applause.operators.subscriptions import (
     assigned_cluster,
     cluster_list,
@@ -174,16 +174,64 @@ def deliveries(spark: SparkSession, root: str) -> DataFrame:
 
 def delivery_counts(spark: SparkSession, root: str) -> DataFrame:
     """Messages delivered per subscription, first and last delivery time,
-    including subscriptions that received nothing."""
+    including subscriptions that received nothing.
+
+    Computed without forming (record, subscriber) pairs: records and the
+    subscriptions' start and end instants are merged into one time order.
+    A forward pass gives, at each instant, the number of records before it
+    and the latest record time; a backward pass gives the earliest record at
+    or after it. Messages are records before the end minus records before
+    the start. Work grows with records plus subscriptions, not their product.
+    """
     subs = _effective(spark, root)
-    d = _deliveries(spark, root, subs)
-    per = d.groupBy("client_id").agg(
-        F.count(F.lit(1)).alias("messages"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
+    recs = forwardable(spark, root).select(F.col("create_time").alias("t"))
+    rec_rows = recs.select(
+        F.lit(None).cast("string").alias("client_id"), F.lit("r").alias("edge"), "t", F.lit(1).alias("is_rec")
     )
-    out = subs.select("client_id", F.col("user_id").alias("recipient"), "cluster_id").join(per, "client_id", "left")
-    return out.select(
-        "client_id", "recipient", "cluster_id", F.coalesce("messages", F.lit(0)).alias("messages"), "first_ts", "last_ts"
+    edges = subs.select("client_id", F.lit("s").alias("edge"), F.col("start_ts").alias("t")).unionByName(
+        subs.filter(F.col("effective_end").isNotNull()).select(
+            "client_id", F.lit("e").alias("edge"), F.col("effective_end").alias("t")
+        )
+    ).withColumn("is_rec", F.lit(0))
+    rows = rec_rows.unionByName(edges).withColumn("rt", F.when(F.col("is_rec") == 1, F.col("t")))
+    second = F.unix_seconds("t")
+    # Forward: at equal times an edge comes before records ("strictly before" = t < edge).
+    fwd = prefix_before(
+        rows,
+        [],
+        [F.col("t"), F.col("is_rec"), F.col("client_id"), F.col("edge")],
+        second,
+        {"before": ("sum", "is_rec"), "last_before": ("max", "rt")},
+    )
+    # Backward: at equal times records come first, so they count as "at or after".
+    bwd = prefix_before(
+        rows.withColumn("neg_us", -F.unix_micros("t")).withColumn("neg_rt", -F.unix_micros("rt")),
+        [],
+        [F.col("neg_us"), F.desc("is_rec"), F.col("client_id"), F.col("edge")],
+        -second,
+        {"next_neg": ("max", "neg_rt")},
+    )
+    at_edges = fwd.filter(F.col("is_rec") == 0).select("client_id", "edge", "before", "last_before").join(
+        bwd.filter(F.col("is_rec") == 0).select("client_id", "edge", "next_neg"), ["client_id", "edge"]
+    )
+    starts = at_edges.filter(F.col("edge") == "s").select(
+        "client_id", F.col("before").alias("b_start"), F.col("next_neg").alias("first_neg")
+    )
+    ends = at_edges.filter(F.col("edge") == "e").select(
+        "client_id", F.col("before").alias("b_end"), F.col("last_before").alias("last_ts")
     )
+    n_total = recs.agg(F.count(F.lit(1))).scalar()
+    out = subs.select("client_id", F.col("user_id").alias("recipient"), "cluster_id", "effective_end")
+    out = out.join(starts, "client_id", "left").join(ends, "client_id", "left")
+    before_end = F.when(F.col("effective_end").isNull(), n_total).otherwise(F.col("b_end"))
+    messages = F.greatest(before_end - F.col("b_start"), F.lit(0)).cast("long")
+    out = out.withColumn("messages", messages)
+    # An open subscription's last delivery is the latest record overall.
+    latest = recs.agg(F.max("t")).scalar()
+    delivered = F.col("messages") > 0
+    first_ts = F.when(delivered, F.timestamp_micros(-F.col("first_neg")))
+    last_ts = F.when(delivered, F.when(F.col("effective_end").isNull(), latest).otherwise(F.col("last_ts")))
+    return out.select("client_id", "recipient", "cluster_id", "messages", first_ts.alias("first_ts"), last_ts.alias("last_ts"))
 
 
 def cluster_egress_per_minute(spark: SparkSession, root: str) -> DataFrame:
