@@ -335,14 +335,20 @@ def user_watch_time(spark: SparkSession, root: str) -> DataFrame:
     e = F.coalesce(F.col("effective_end"), F.lit(t_end))
     iv = s.select("user_id", "client_id", F.col("start_ts").alias("s"), e.alias("e"))
     stats = iv.groupBy("user_id").agg(F.count(F.lit(1)).alias("connections"), F.min("s").alias("first_start"))
-    ne = iv.filter(F.col("s") < F.col("e"))
-    w = Window.partitionBy("user_id").orderBy("s", "e", "client_id").rowsBetween(Window.unboundedPreceding, -1)
-    ne = ne.withColumn("reach", F.max("e").over(w))
-    ne = ne.withColumn("island", F.when(F.col("reach").isNull() | (F.col("s") > F.col("reach")), 1).otherwise(0))
-    w2 = Window.partitionBy("user_id").orderBy("s", "e", "client_id").rowsBetween(Window.unboundedPreceding, 0)
-    ne = ne.withColumn("island_id", F.sum("island").over(w2))
-    islands = ne.groupBy("user_id", "island_id").agg(F.min("s").alias("s"), F.max("e").alias("e"))
-    watch = islands.groupBy("user_id").agg(F.sum(seconds_between("e", "s")).alias("watch_s"))
+    # Intervals ordered by start: each adds the part of it beyond the reach
+    # (latest end) of the user's earlier intervals. The reach comes from a
+    # blocked prefix pass, so a user with very many connections is spread out.
+    ne = iv.filter(F.col("s") < F.col("e")).withColumn("e_us", F.unix_micros("e"))
+    ne = prefix_before(
+        ne,
+        ["user_id"],
+        [F.col("s"), F.col("e"), F.col("client_id")],
+        bucket_index("s", HOUR),
+        {"reach": ("max", "e_us")},
+    )
+    start_us = F.greatest(F.unix_micros("s"), F.coalesce(F.col("reach"), F.unix_micros("s")))
+    gained = F.greatest(F.col("e_us") - start_us, F.lit(0))
+    watch = ne.groupBy("user_id").agg((F.sum(gained) / F.lit(1_000_000.0)).alias("watch_s"))
     out = stats.join(watch, "user_id", "left")
     return out.select("user_id", "connections", F.coalesce("watch_s", F.lit(0.0)).alias("watch_s"), "first_start")
 

@@ -81,17 +81,23 @@ def publish_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _distinct_raw(spark: SparkSession, root: str) -> DataFrame:
+    """Raw records, one per (partition, offset); copies are identical, so a
+    hash distinct over the four columns keeps exactly one."""
     topic = read_table(spark, root, "reaction_topic")
-    return topic.select("partition", "offset", "timestamp", "value").dropDuplicates(["partition", "offset"])
+    return topic.select("partition", "offset", "timestamp", "value").distinct()
 
 
 def resent_batches(spark: SparkSession, root: str) -> DataFrame:
     """Payloads (exact bytes) that reached one partition at two or more offsets:
-    first offset, number of copies, first and last arrival."""
-    topic = read_table(spark, root, "reaction_topic")
-    out = topic.groupBy("partition", "value").agg(
+    first offset, number of copies, first and last arrival.
+
+    Copies of a record are dropped first (spread by partition and offset);
+    the group by payload then combines map-side, so a payload repeated across
+    a large share of the topic never lands whole in one task.
+    """
+    out = _distinct_raw(spark, root).groupBy("partition", "value").agg(
         F.min("offset").alias("first_offset"),
-        F.count_distinct("offset").alias("copies"),
+        F.count(F.lit(1)).alias("copies"),
         F.min("timestamp").alias("first_time"),
         F.max("timestamp").alias("last_time"),
     )
