@@ -21,7 +21,7 @@ from applause.operators.subscriptions import (
     subscription_intervals as intervals_of,
 )
 from applause.plans.topic import forwardable
-from applause.session import job_dir
+from applause.session import job_dir, materialize
 from applause.sources.sinks import replace_table
 from applause.sources.tables import read_table
 
@@ -74,7 +74,9 @@ def effective_subscriptions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _effective(spark: SparkSession, root: str) -> DataFrame:
-    return cut_at_failures(subscription_intervals(spark, root), attempts(spark, root))
+    """Effective subscriptions, materialised once: several branches of the
+    fan-out queries read them (one row per connection, a small table)."""
+    return materialize(cut_at_failures(subscription_intervals(spark, root), attempts(spark, root)))
 
 
 def live_roster(spark: SparkSession, root: str) -> DataFrame:

@@ -19,7 +19,7 @@ from applause.functions.timebuckets import (
 from applause.operators.counts import reaction_summary, scaled
 from applause.operators.decode import TYPED_COLUMNS
 from applause.plans.common import not_malformed, counted_records, records
-from applause.session import job_dir
+from applause.session import job_dir, materialize
 from applause.sources.sinks import replace_table
 from applause.sources.tables import read_table
 
@@ -167,7 +167,7 @@ def dense_minute_series(spark: SparkSession, root: str) -> DataFrame:
     The minute range is generated by ``spark.range`` across the cluster; the
     ten emoji are a fixed list, not data.
     """
-    per = _minute_totals(spark, root, by_emoji=True)
+    per = materialize(_minute_totals(spark, root, by_emoji=True))
     bounds = per.agg(
         (F.min(F.unix_micros("window_start")) / F.lit(60_000_000)).cast("long").alias("lo"),
         (F.max(F.unix_micros("window_start")) / F.lit(60_000_000)).cast("long").alias("hi"),
@@ -192,8 +192,10 @@ def reaction_spike_minutes(
     Each minute's total is added to the baselines of the next ``lookback``
     minutes, so no ordered pass over the whole series is needed.
     """
-    per = _minute_totals(spark, root, by_emoji=False).withColumn(
-        "m", (F.unix_micros("window_start") / F.lit(60_000_000)).cast("long")
+    per = materialize(
+        _minute_totals(spark, root, by_emoji=False).withColumn(
+            "m", (F.unix_micros("window_start") / F.lit(60_000_000)).cast("long")
+        )
     )
     first = per.agg(F.min("m").alias("first")).first()["first"]
     if first is None:
@@ -270,6 +272,7 @@ def reaction_volume_forecast(spark: SparkSession, root: str, history_days: int =
         F.coalesce("emoji_type", F.lit("")).alias("_e"),
         (F.unix_micros(floor_to("event_time", HOUR)) / F.lit(HOUR * 1_000_000)).cast("long").alias("h"),
     ).agg(F.count(F.lit(1)).alias("n"))
+    hourly = materialize(hourly)
     span = hourly.agg(F.min("h").alias("h0"), F.max("h").alias("h1")).first()
     if span is None or span["h0"] is None:
         return spark.createDataFrame(

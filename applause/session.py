@@ -49,3 +49,11 @@ def job_dir(spark: SparkSession, job: str, source: str) -> str:
     """
     digest = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:12]
     return f"{shared_dir(spark)}/applause/{job}/{digest}"
+
+
+def materialize(df):
+    """Write a small, reused intermediate to the shared checkpoint folder and
+    return it with its lineage cut, so later uses read it instead of
+    recomputing it (and a lost executor loses nothing)."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

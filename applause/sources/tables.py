@@ -136,7 +136,10 @@ def stream_table(
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if _is_dir(spark, path):
         return reader.parquet(path)
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
+    # A table kept as one file arrives as one split per micro-batch; spread
+    # it over the cores before the per-record work.
+    stream = reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
+    return stream.repartition(spark.sparkContext.defaultParallelism)
 
 
 def distinct_by(df: DataFrame, name: str) -> DataFrame:
