@@ -40,6 +40,8 @@ def reaction_summary_backfill(spark: SparkSession, root: str) -> DataFrame:
     topic, written as a table partitioned by the window's UTC date. A rerun
     replaces the table."""
     out = _summary(spark, root).withColumn("window_date", utc_day("window_start"))
+    # A day holds a few thousand rows: one file per date, not one per task.
+    out = out.repartition("window_date")
     path = job_dir(spark, "reaction_summary_backfill", root)
     table = replace_table(out, path, partition_by=["window_date"])
     return table.select("emoji_type", "window_start", "window_end", "count", "scaled_count")

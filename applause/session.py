@@ -45,10 +45,13 @@ def job_dir(spark: SparkSession, job: str, source: str) -> str:
 
     The same job on the same input always gets the same folder, so a rerun
     replaces its table and a restarted stream resumes from its checkpoint;
-    a different input never shares state with it.
+    a different input never shares state with it. The package version is
+    part of the path: a changed job cannot resume an older job's checkpoint.
     """
+    from applause import __version__
+
     digest = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    return f"{shared_dir(spark)}/applause/{job}/{digest}"
+    return f"{shared_dir(spark)}/applause/v{__version__}/{job}/{digest}"
 
 
 def materialize(df):
