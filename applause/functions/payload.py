@@ -91,7 +91,7 @@ def parsed_object(text: Column, valid: Column | None = None) -> Column:
 def fields_of(m: Column) -> Column:
     """``struct<state, keys, user_id, emoji_type, timestamp_text>`` of a parsed object map.
 
-    Reference the map through a column computed once per row (see
+    Pass the map as a column computed once per row (see
     :func:`applause.operators.decode.decode_records`): the parse sits under
     conditions, where common-subexpression elimination cannot share it.
     """
