@@ -33,10 +33,13 @@ def shared_dir(spark: SparkSession) -> str:
     when neither is set, as in a local test session, a private folder is made
     and registered so that later calls agree.
     """
-    path = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    path = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if not path:
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="applause-"))
-        path = spark.sparkContext.getCheckpointDir()
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="applause-"))
+        path = sc.getCheckpointDir()
+    elif sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(path)
     return path.rstrip("/")
 
 
