@@ -7,11 +7,15 @@ counts, and digests of the longer outputs, by which two runs can be compared.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from applause.llm import chat, decontaminate, mixing, quality, sharding, simhash
+from applause.llm import chat, decontaminate, language, mixing, pii, quality, sharding, simhash, suffix_dedup, token_files
 from applause.llm.storage import read
+from applause.session import shared_dir
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
@@ -55,3 +59,51 @@ def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of each document, learned from four fifths of the labelled ones."""
+    docs = read(spark, root, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    found = language.identify(docs, language.train(docs, ~held_out))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Where each document holds personal data, by kind."""
+    found = pii.personal_data(read(spark, root, "documents"))
+    names = F.array(*map(F.lit, pii.KINDS))
+
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", F.get(names, x["kind"]), x["start"], x["end"])), ",")
+
+    def counted(i: int) -> Column:
+        return F.size(F.filter("known", lambda x: x["kind"] == i)).cast("long").alias(f"n_{pii.KINDS[i]}")
+
+    counts = [counted(i) for i in range(len(pii.KINDS))]
+    more = (F.size("spans") - F.size("known")).cast("long").alias("n_by_context")
+    return found.select("doc_id", *counts, F.sha2(listed("known"), 256).alias("base_sha256"), listed("spans").alias("spans"), more)
+
+
+def document_tokens(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:
+    """Write the corpus as token files and read back each document's place and checksum.
+
+    ``tokenizer`` is a byte-level BPE definition; by default ``byte_bpe_50k.json``
+    in the folder that ``TOKENIZER_DIR`` names.
+    """
+    path = f"{shared_dir(spark)}/applause/corpus/tokens-{uuid.uuid4().hex}"
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    token_files.write_tokens(read(spark, root, "documents"), tokenizer, path)
+    return token_files.read_documents(spark, path)
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What each document loses when passages of earlier documents are removed."""
+    found = suffix_dedup.remove_repeats(read(spark, root, "documents"))
+    return found.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
