@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 LENGTH = 50
-BLOCK_BYTES = 24 << 20
+BLOCK_BYTES = 12 << 20
 
 _GRAM = 16
 _STEP = 1 << 19
@@ -280,10 +280,10 @@ def _remove(key: tuple, table: pa.Table, told: pa.Table) -> pa.Table:
         at = runs.start[i] + np.flatnonzero(np.frombuffer(masks[int(runs.key[i].view(np.int64))], bool))
         edges[at] += 1
         edges[at + LENGTH] -= 1
-    gone = np.cumsum(edges[:-1]) > 0
-    rows, low = [], 0
+    rows, low, open_ = [], 0, 0
     for high in block.ends.tolist():
-        own = gone[low:high]
+        depth = np.cumsum(edges[low:high], dtype=np.int32) + np.int32(open_)
+        own, open_ = depth > 0, depth[-1] if len(depth) else open_
         turns = np.flatnonzero(np.diff(own, prepend=False, append=False)).tolist()
         spans = [{"start": a, "end": b} for a, b in zip(turns[::2], turns[1::2], strict=True)]
         rows.append((high - low, spans, block.data[low:high][~own].tobytes()))
