@@ -42,15 +42,18 @@ def directory(hashes: DataFrame, max_bytes: int = MAX_BYTES) -> DataFrame:
     """
     sums = (F.sum("n_bytes").alias("n_bytes"), F.min("hash").alias("low"), F.max("hash").alias("high"))
     open_ = stored(hashes.groupBy(_leading(F.col("hash"), COARSE).alias("coarse")).agg(*sums), "prefixes")
-    found = None
+    found = large = None
     for depth in range(BITS + 1):
         if depth == COARSE + 1:
-            single = hashes.withColumn("coarse", _leading(F.col("hash"), COARSE)).join(large, F.col("coarse") == F.col("large"), "left_semi")
-            open_ = stored(single.groupBy("coarse", "hash").agg(*sums), "hashes")
-        prefix = _leading(F.col("low"), depth)
-        buckets = open_.groupBy(prefix.alias("prefix")).agg(
+            single = hashes.join(large, _leading(F.col("hash"), COARSE) == F.col("large"), "left_semi")
+            open_ = stored(single.groupBy("hash").agg(*sums), "hashes")
+        buckets = open_.groupBy(_leading(F.col("low"), depth).alias("prefix")).agg(
             F.sum("n_bytes").alias("shard_bytes"), (F.min("low") == F.max("high")).alias("single")
         )
+        if large is not None:
+            # Only halves of a bucket that was too large are buckets of their own.
+            parent = F.shiftrightunsigned("prefix", 1)
+            buckets = buckets.join(large, parent == F.col("large"), "left_semi")
         buckets = stored(buckets, "buckets")
         fits = (F.col("shard_bytes") <= max_bytes) | F.col("single")
         done = buckets.filter(fits).select(F.lit(depth).alias("depth"), "prefix", "shard_bytes")
@@ -58,7 +61,6 @@ def directory(hashes: DataFrame, max_bytes: int = MAX_BYTES) -> DataFrame:
         large = buckets.filter(~fits).select(F.col("prefix").alias("large"))
         if large.isEmpty():
             break
-        open_ = open_.join(large, prefix == F.col("large"), "left_semi")
     return stored(found, "directory")
 
 
