@@ -41,6 +41,8 @@ REMEMBERED = 400_000
 
 _UNEVEN_SPACE = re.compile(r"\s | \s|\0")
 _SAFE_CUT = re.compile(r"(?<=\S)(?= \S)")
+#: Between a letter and a sign, and around a single line feed, tokens always end too.
+_FINER_CUT = re.compile(r"(?<=[^\W\d_])(?=[^\w\s])|(?<=\S)(?=\n\S)|(?<=\S\n)(?=\S)")
 
 
 class Encoder:
@@ -60,14 +62,20 @@ class Encoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit numbers."""
         pieces = [_SAFE_CUT.split(x) if _UNEVEN_SPACE.search(x) else x.replace(" ", "\0 ").split("\0") for x in texts]
-        new = list(set().union(*pieces) - self.known.keys())
+        new = set().union(*pieces) - self.known.keys()
         if len(self.known) + len(new) > REMEMBERED:
-            self.known, new = {}, list(set().union(*pieces))
+            self.known, new = {}, set().union(*pieces)
+        parts = {x: _FINER_CUT.split(x) for x in new}
+        self._learn(list(set().union(*parts.values()) - self.known.keys()))
+        known = self.known
+        known.update([(x, b"".join([known[y] for y in finer])) for x, finer in parts.items() if len(finer) > 1])
+        return [b"".join(map(known.__getitem__, x)) for x in pieces]
+
+    def _learn(self, new: list[str]) -> None:
         for at in range(0, len(new), 10_000):
             some = new[at : at + 10_000]
             found = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
             self.known.update((x, np.array(y.ids, dtype="<u4").tobytes()) for x, y in zip(some, found, strict=True))
-        return [b"".join(map(self.known.__getitem__, x)) for x in pieces]
 
 
 @lru_cache(maxsize=2)
