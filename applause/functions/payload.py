@@ -1,13 +1,12 @@
 """Decoding of JSON reaction payloads into typed fields.
 
-A payload is accepted as a JSON object only when it is valid UTF-8, parses
-as strict JSON (no single quotes, no NaN), and its text, trimmed of JSON
-white space, starts with ``{`` and ends with ``}``. The object is parsed once,
-into a map of key to text, which yields both which keys are present and what
-they hold:
+A payload is accepted as a JSON object only when it is valid UTF-8 and one
+object of strict JSON (no single quotes, no NaN) with nothing after it but white
+space. The object is parsed once, into a map of key to text, which yields both
+which keys are present and what they hold:
 
 - a JSON string gives its unescaped text (escapes equal their raw character);
-- a number or boolean gives its literal; null gives NULL;
+- a number or boolean gives its literal as written; null gives NULL;
 - an object or array gives compact JSON text, key order kept.
 
 A key given twice takes its last value, so values are looked up from the end
@@ -34,11 +33,17 @@ OK = "ok"
 
 
 def json_object_map(text: Column) -> Column:
-    """Parse text as a JSON object into ``map<string,string>``; NULL if it is not one."""
-    trimmed = F.btrim(text, F.lit(JSON_SPACE))
-    shaped = F.startswith(trimmed, F.lit("{")) & F.endswith(trimmed, F.lit("}"))
-    parsed = F.from_json(text, "map<string,string>", _STRICT)
-    return F.when(shaped, parsed)
+    """Parse text as a JSON object into ``map<string,string>``; NULL if it is not one.
+
+    The parser stops at the end of a value and ignores what follows. So the text
+    is parsed as the first of two array elements, and counts only if the second,
+    a closing mark, comes right after it.
+    """
+    shaped = F.startswith(F.btrim(text, F.lit(JSON_SPACE)), F.lit("{"))
+    enclosed = F.concat(F.lit("["), text, F.lit(',{"end":"end"}]'))
+    parsed = F.from_json(enclosed, "array<map<string,string>>", _STRICT)
+    only = F.filter(F.array(parsed), lambda x: (F.size(x) == 2) & (F.get(F.map_keys(F.get(x, F.lit(1))), F.lit(0)) == F.lit("end")))
+    return F.when(shaped, F.get(F.get(only, F.lit(0)), F.lit(0)))
 
 
 # An escaped UTF-16 surrogate pair, as the JSON writer renders characters
@@ -69,16 +74,25 @@ def raw_non_bmp(text: Column) -> Column:
     return F.when(text.rlike(_SURROGATE_PAIR), joined).otherwise(text)
 
 
-def last_value(keys: Column, values: Column, key: str) -> Column:
+def last_value(keys: Column, values: Column, key: str, text: Column) -> Column:
     """The value of the last occurrence of ``key``; NULL when absent.
 
     Nested objects and arrays come back as compact JSON text with every
-    non-ASCII character written raw.
+    non-ASCII character written raw. The parser writes numbers anew, so one with
+    a fraction or exponent is looked up in ``text``, the JSON it came from; so is
+    the type of a value that looks nested, since a string may look so too.
     """
     pos_from_end = F.array_position(F.reverse(keys), F.lit(key))
     v = F.element_at(values, (F.size(keys) - pos_from_end + 1).cast("int"))
-    nested = F.startswith(v, F.lit("{")) | F.startswith(v, F.lit("["))
-    return F.when(pos_from_end > 0, F.when(nested, raw_non_bmp(v)).otherwise(v))
+    written = F.regexp_extract_all(text, F.lit(rf'"{key}"\s*:\s*([\[{{"]|-?[0-9][0-9.eE+-]*)'), 1)
+    literal = F.try_element_at(F.filter(written, lambda x: x.try_cast("double") == v.try_cast("double")), F.lit(-1))
+    nested = F.try_element_at(written, F.lit(-1)).isin("{", "[")
+    value = (
+        F.when(v.rlike(r"^[\[{]"), F.when(nested, raw_non_bmp(v)).otherwise(v))
+        .when(v.rlike(r"^-?[0-9]+(\.|[eE])"), F.coalesce(literal, v))
+        .otherwise(v)
+    )
+    return F.when(pos_from_end > 0, value)
 
 
 def parsed_object(text: Column, valid: Column | None = None) -> Column:
@@ -88,8 +102,8 @@ def parsed_object(text: Column, valid: Column | None = None) -> Column:
     return m if valid is None else F.when(valid, m)
 
 
-def fields_of(m: Column) -> Column:
-    """``struct<state, keys, user_id, emoji_type, timestamp_text>`` of a parsed object map.
+def fields_of(m: Column, text: Column) -> Column:
+    """``struct<state, keys, user_id, emoji_type, timestamp_text>`` of the map parsed from ``text``.
 
     Pass the map as a column computed once per row (see
     :func:`applause.operators.decode.decode_records`): the parse sits under
@@ -108,9 +122,9 @@ def fields_of(m: Column) -> Column:
     return F.struct(
         state.alias("state"),
         keys.alias("keys"),
-        last_value(keys, values, "user_id").alias("user_id"),
-        last_value(keys, values, "emoji_type").alias("emoji_type"),
-        last_value(keys, values, "timestamp").alias("timestamp_text"),
+        last_value(keys, values, "user_id", text).alias("user_id"),
+        last_value(keys, values, "emoji_type", text).alias("emoji_type"),
+        last_value(keys, values, "timestamp", text).alias("timestamp_text"),
     )
 
 
@@ -125,7 +139,7 @@ def valid_utf8(value: Column) -> Column:
 
 def decode_json_object(text: Column, valid: Column | None = None) -> Column:
     """Parse and decode text in one expression; for small inputs and tests."""
-    return fields_of(parsed_object(text, valid))
+    return fields_of(parsed_object(text, valid), text)
 
 
 def decode_payload(value: Column) -> Column:

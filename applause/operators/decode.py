@@ -36,7 +36,7 @@ def decode_records(topic: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     # A one-element explode keeps the parse in its own projection: the
     # optimizer cannot inline it into later filters and projections.
     parsed = parsed.select(*carry, F.explode(F.array("_m")).alias("_m"))
-    d = fields_of(F.col("_m")).alias("d")
+    d = fields_of(F.col("_m"), payload_text(F.col("value"))).alias("d")
     cols = [
         F.col("partition"),
         F.col("offset"),
@@ -64,16 +64,3 @@ def distinct_records(df: DataFrame) -> DataFrame:
     over the projected columns keeps exactly one of each.
     """
     return df.distinct()
-
-
-def typed_reactions(topic: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
-    return distinct_records(decode_records(topic, extra))
-
-
-def counted(typed: DataFrame) -> DataFrame:
-    """Records the reaction counts use: decodable objects with a valid event time.
-
-    Records missing a field still count (their field is NULL); resent
-    batches count again, since records carry no event id.
-    """
-    return typed.filter((F.col("state") != F.lit(MALFORMED)) & F.col("event_time").isNotNull())

@@ -1,4 +1,4 @@
-"""Top-k per group without sorting a whole group in one task."""
+"""Top-k per group."""
 
 from __future__ import annotations
 
@@ -6,23 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def top_k(
-    df: DataFrame,
-    group: list[str],
-    order: list[Column],
-    k: int,
-    spread_by: str,
-    spread: int = 64,
-    rank_col: str = "rank",
-) -> DataFrame:
+def top_k(df: DataFrame, group: list[str], order: list[Column], k: int, rank_col: str = "rank") -> DataFrame:
     """Keep the first ``k`` rows of each group along ``order`` (a total order).
 
-    Each group is first cut into ``spread`` slices by a hash of ``spread_by``;
-    a slice keeps its own first ``k``, and only those candidates meet in the
-    final ranking, so no task ever sorts a whole large group.
+    Spark keeps only ``k`` rows of a group in each task before it shuffles, so a
+    large group is never sorted whole.
     """
-    sliced = df.withColumn("_slice", F.pmod(F.xxhash64(F.col(spread_by)), F.lit(spread)))
-    local = Window.partitionBy(*group, "_slice").orderBy(*order)
-    candidates = sliced.withColumn("_r", F.row_number().over(local)).filter(F.col("_r") <= k).drop("_r", "_slice")
-    final = Window.partitionBy(*group).orderBy(*order)
-    return candidates.withColumn(rank_col, F.row_number().over(final)).filter(F.col(rank_col) <= k)
+    ranked = df.withColumn(rank_col, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
+    return ranked.filter(F.col(rank_col) <= k)

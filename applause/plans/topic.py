@@ -145,11 +145,11 @@ def reaction_summary_deduplicated(spark: SparkSession, root: str) -> DataFrame:
 # Shapes of time text, tried in this order; the first match wins.
 _DT = r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}"
 TIME_SHAPES = [
-    ("naive_micro", rf"^{_DT}\.\d{{6}}$"),
-    ("naive_fraction", rf"^{_DT}\.\d+$"),
-    ("naive_whole", rf"^{_DT}$"),
-    ("utc_z", rf"^{_DT}(\.\d+)?Z$"),
-    ("offset", rf"^{_DT}(\.\d+)?[+-]\d{{2}}:\d{{2}}$"),
+    ("naive_micro", rf"^{_DT}\.\d{{6}}\z"),
+    ("naive_fraction", rf"^{_DT}\.\d+\z"),
+    ("naive_whole", rf"^{_DT}\z"),
+    ("utc_z", rf"^{_DT}(\.\d+)?Z\z"),
+    ("offset", rf"^{_DT}(\.\d+)?[+-]\d{{2}}:\d{{2}}\z"),
 ]
 
 

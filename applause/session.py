@@ -29,12 +29,14 @@ def use_utc(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """Return the shared folder for checkpoints and written tables.
 
-    Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder). Only
-    when neither is set, as in a local test session, a private folder is made
-    and registered so that later calls agree.
+    Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder). When
+    neither is set, a local session, whose executors share this machine's disk,
+    gets a private folder; on a cluster that would lose data, so it is an error.
     """
     sc = spark.sparkContext
     path = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
+    if not path and not sc.master.startswith("local"):
+        raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
     if not path:
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="applause-"))
         path = sc.getCheckpointDir()

@@ -88,27 +88,24 @@ ROW_KEYS = {
 }
 
 
+READ_PARTITIONS = "spark.applause.readPartitions"
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one table with its declared schema, spread over the cluster's cores."""
-    use_utc(spark)
-    return spread(spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name)))
+    """Read one table with its declared schema.
 
-
-def spread(df: DataFrame) -> DataFrame:
-    """Repartition a scan that yields fewer splits than the cluster has cores.
-
-    A large table already arrives in many splits and is returned unchanged;
-    a small one (a few row groups) would otherwise be decoded by a handful of
-    tasks while the rest of the cluster idles.
+    The table's file splits are kept. Where tables are single files of one row
+    group, which Spark cannot split, set ``spark.applause.readPartitions`` to deal
+    their rows out to so many tasks before decoding.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    use_utc(spark)
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    partitions = spark.conf.get(READ_PARTITIONS, None)
+    return df.repartition(int(partitions)) if partitions else df
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:

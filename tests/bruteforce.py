@@ -7,7 +7,7 @@ import json
 import re
 
 REQUIRED = ("user_id", "emoji_type", "timestamp")
-ISO = re.compile(r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(?:\.(\d{1,9}))?(Z|[+-]\d{2}:\d{2})?$")
+ISO = re.compile(r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(?:\.(\d{1,9}))?(Z|[+-]\d{2}:\d{2})?\Z")
 
 
 class _Bad(Exception):
@@ -22,7 +22,7 @@ def _text(v):
     if v is None:
         return None
     if isinstance(v, str):
-        return v
+        return str(v)
     if isinstance(v, bool):
         return "true" if v else "false"
     if isinstance(v, (int, float)):
@@ -38,6 +38,10 @@ def _plain(v):
     return v
 
 
+class _Literal(str):
+    """A number with a fraction or exponent, as written."""
+
+
 class _Pairs(list):
     pass
 
@@ -45,7 +49,7 @@ class _Pairs(list):
 def parse_object(text: str):
     """Key/value pairs of a JSON object in order, or None if text is not one."""
     try:
-        v = json.loads(text, object_pairs_hook=_Pairs, parse_constant=_no_constants)
+        v = json.loads(text, object_pairs_hook=_Pairs, parse_constant=_no_constants, parse_float=_Literal)
     except (ValueError, _Bad):
         return None
     return v if isinstance(v, _Pairs) else None

@@ -25,6 +25,7 @@ def spark():
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.driver.memory", "8g")
         .config("spark.checkpoint.dir", scratch)
+        .config("spark.applause.readPartitions", "8")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -34,6 +34,23 @@ PAYLOADS = [
     b'{"user_id": "x"} trailing',
 ]
 
+# Made-up payloads whose decoding is written out by hand.
+STRICT = [
+    (b'{"user_id": "a", "emoji_type": "b", "timestamp": "c"}}', ("malformed", None, None, None)),
+    (b'{"user_id": "a", "emoji_type": "b", "timestamp": "c"} {"x":1}', ("malformed", None, None, None)),
+    (b'{"user_id": "a", "emoji_type": "b", "timestamp": "c"}, {"x":1}', ("malformed", None, None, None)),
+    (b'{"user_id": "a", "emoji_type": "b", "timestamp": "c"}] [{"x":1}', ("malformed", None, None, None)),
+    (b'{"user_id": "a", "emoji_type": "b", "timestamp": "c"} junk }', ("malformed", None, None, None)),
+    (b'{"user_id": 1.50, "emoji_type": 1e3, "timestamp": -2.0E-1}', ("ok", "1.50", "1e3", "-2.0E-1")),
+    (b'{"user_id": "1.50", "emoji_type": "[\\\\ud83d\\\\udc4d", "timestamp": [1, 2]}', ("ok", "1.50", "[\\ud83d\\udc4d", "[1,2]")),
+]
+
+
+def test_decoding_is_strict_and_keeps_literals(spark):
+    df = spark.createDataFrame([(i, p) for i, (p, _) in enumerate(STRICT)], "i int, value binary")
+    got = df.select("i", decode_payload(F.col("value")).alias("d")).select("i", "d.state", "d.user_id", "d.emoji_type", "d.timestamp_text")
+    assert [tuple(r)[1:] for r in sorted(got.collect())] == [want for _, want in STRICT]
+
 
 def test_decode_matches_plain_rules(spark):
     df = spark.createDataFrame([(p,) for p in PAYLOADS], "value binary")
@@ -51,6 +68,7 @@ def test_decode_matches_plain_rules(spark):
         ("2024-03-05T15:30:56.789+05:30", dt.datetime(2024, 3, 5, 10, 0, 56, 789000)),
         ("2024-03-05T10:00:56.123456789", dt.datetime(2024, 3, 5, 10, 0, 56, 123456)),
         ("2024-02-30T00:00:00", None),
+        ("2024-03-05T10:00:56\n", None),
         ("2024", None),
         ("10:00:56", None),
         ("1700000000", None),

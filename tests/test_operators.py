@@ -111,7 +111,7 @@ def test_top_k_matches_full_sort(spark):
     rnd = random.Random(11)
     rows = [(d, f"u{rnd.randint(0, 60)}", rnd.randint(1, 5)) for d in range(3) for _ in range(200)]
     df = spark.createDataFrame(rows, "d int, u string, n long").groupBy("d", "u").agg(F.sum("n").alias("n"))
-    got = top_k(df, ["d"], [F.col("n").desc(), F.col("u").asc()], 10, spread_by="u", spread=4).toPandas()
+    got = top_k(df, ["d"], [F.col("n").desc(), F.col("u").asc()], 10).toPandas()
     pdf = df.toPandas().sort_values(["d", "n", "u"], ascending=[True, False, True])
     pdf["rank"] = pdf.groupby("d").cumcount() + 1
     assert_same_rows(got, pdf[pdf["rank"] <= 10], ["d", "rank", "u", "n"])
