@@ -9,7 +9,6 @@ import pandas as pd
 import pytest
 
 from applause.plans import topic as TP
-from applause.plans.topic import TIME_SHAPES
 from tests import bruteforce as bf
 from tests.helpers import assert_same_rows, table, typed
 
@@ -64,6 +63,16 @@ def test_dedup_resent_records(spark, odd):
     assert_same_rows(TP.dedup_resent_records(spark, odd), keep, ["partition", "offset", "timestamp", "value"])
 
 
+def time_shape(text):
+    m = re.fullmatch(r"[0-9-]{10}T[0-9:]{8}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?", text)
+    if not m or not re.match(r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}", text):
+        return "other"
+    fraction, zone = m.groups()
+    if zone:
+        return "utc_z" if zone == "Z" else "offset"
+    return "naive_whole" if not fraction else "naive_micro" if len(fraction) == 7 else "naive_fraction"
+
+
 def test_timestamp_shape_census(spark, odd, t):
     ok = t[t["state"] != "malformed"]
     rows = []
@@ -76,10 +85,10 @@ def test_timestamp_shape_census(spark, odd, t):
             shape = "absent"
         elif last["timestamp"] is None:
             shape = "null"
-        elif not isinstance(last["timestamp"], str):
+        elif type(last["timestamp"]) is not str:
             shape = "not_text"
         else:
-            shape = next((n for n, pat in TIME_SHAPES if re.search(pat, last["timestamp"])), "other")
+            shape = time_shape(last["timestamp"])
         rows.append((shape, pd.notna(et)))
     df = pd.DataFrame(rows, columns=["shape", "ok"])
     e = df.groupby("shape").agg(records=("ok", "size"), parsed=("ok", "sum")).reset_index()
