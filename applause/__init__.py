@@ -18,4 +18,4 @@ Layout:
 - ``streaming``: long-running jobs with checkpoints and idempotent sinks.
 """
 
-__version__ = "0.3.0"
+__version__ = "0.4.0"

@@ -7,38 +7,30 @@ from pyspark.sql import functions as F
 
 from applause.functions.routing import path_segment, user_hash_slot
 
-# The cluster table is a small fixed dimension; refuse to inline a large one.
-MAX_CLUSTERS = 10_000
 
-
-def cluster_list(clusters: DataFrame) -> list[tuple[str, int]]:
-    """(cluster_id, ordinal) pairs by ordinal; the first is the default cluster."""
-    rows = clusters.select("cluster_id", "ordinal").limit(MAX_CLUSTERS + 1).collect()
-    if len(rows) > MAX_CLUSTERS:
-        raise ValueError(f"cluster table exceeds {MAX_CLUSTERS} rows")
-    if not rows:
-        raise ValueError("cluster table is empty")
-    return sorted(((r["cluster_id"], r["ordinal"]) for r in rows), key=lambda r: (r[1], r[0]))
-
-
-def cluster_of_path(path: Column, clusters: list[tuple[str, int]]) -> Column:
-    """The cluster a request path names (exact, case-sensitive), else the default."""
-    ids = [c for c, _ in clusters]
-    seg = path_segment(path)
-    return F.when(seg.isin(*ids), seg).otherwise(F.lit(ids[0]))
-
-
-def assigned_cluster(requested: Column, user_id: Column, clusters: list[tuple[str, int]]) -> tuple[Column, Column]:
-    """(cluster_id, named): the requested cluster when it exists exactly, else
-    the cluster whose ordinal is the user's hash slot."""
-    ids = [c for c, _ in clusters]
-    by_ordinal = F.create_map(*[x for c, o in clusters for x in (F.lit(o), F.lit(c))])
-    named = F.coalesce(requested.isin(*ids), F.lit(False))
-    spread = F.element_at(by_ordinal, user_hash_slot(user_id, F.lit(len(clusters))))
-    return F.when(named, requested).otherwise(spread), named
+def with_path_cluster(lines: DataFrame, clusters: DataFrame) -> DataFrame:
+    """Add ``cluster_id``: the cluster that ``path`` names (exact, case-sensitive),
+    else the default cluster, which has the lowest ordinal."""
+    default = clusters.agg(F.min_by("cluster_id", F.struct("ordinal", "cluster_id"))).scalar()
+    named = lines.join(clusters.select("cluster_id"), path_segment(F.col("path")) == F.col("cluster_id"), "left")
+    return named.withColumn("cluster_id", F.coalesce("cluster_id", default))
+
+
+def with_assigned_cluster(lines: DataFrame, clusters: DataFrame) -> DataFrame:
+    """Add ``cluster_id`` and ``named``: the cluster ``cluster_param`` asks for when
+    it exists exactly, else the one whose ordinal is the user's hash slot."""
+    asked = clusters.select(F.col("cluster_id").alias("_asked"))
+    spread = clusters.select(F.col("cluster_id").alias("_spread"), F.col("ordinal").alias("_ordinal"))
+    slotted = lines.withColumn("_slot", user_hash_slot(F.col("user_id"), clusters.agg(F.count(F.lit(1))).scalar()))
+    found = slotted.join(asked, F.col("cluster_param") == F.col("_asked"), "left").join(
+        spread, F.col("_slot") == F.col("_ordinal"), "left"
+    )
+    return found.withColumns(
+        {"cluster_id": F.coalesce("_asked", "_spread"), "named": F.col("_asked").isNotNull()}
+    ).drop("_asked", "_spread", "_ordinal", "_slot")
 
 
-def subscription_intervals(log: DataFrame, clusters: list[tuple[str, int]]) -> DataFrame:
+def subscription_intervals(log: DataFrame, clusters: DataFrame) -> DataFrame:
     """One validity interval per connection (client_id) from a log of distinct lines.
 
     The connection starts at its earliest connect line (by ts, then seq) and
@@ -64,11 +56,11 @@ def subscription_intervals(log: DataFrame, clusters: list[tuple[str, int]]) -> D
     ends = joined.groupBy("client_id").agg(
         F.min(F.when(F.col("d_ts") >= F.col("start_ts"), F.col("d_ts"))).alias("end_ts")
     )
-    out = first.join(ends, "client_id")
+    out = with_path_cluster(first.join(ends, "client_id"), clusters)
     return out.select(
         "client_id",
         "user_id",
-        cluster_of_path(F.col("path"), clusters).alias("cluster_id"),
+        "cluster_id",
         "seq",
         "start_ts",
         "end_ts",

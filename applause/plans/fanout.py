@@ -12,13 +12,12 @@ from applause.operators.intervals import contained_in, tail_bucket
 from applause.operators.quantiles import exact_quantiles
 from applause.operators.sequences import positions, prefix_before, sessionize
 from applause.operators.subscriptions import (
-    assigned_cluster,
-    cluster_list,
-    cluster_of_path,
     effective_subscriptions as cut_at_failures,
     failed_attempts,
     live_at,
     subscription_intervals as intervals_of,
+    with_assigned_cluster,
+    with_path_cluster,
 )
 from applause.plans.topic import forwardable
 from applause.session import job_dir, materialize
@@ -34,8 +33,8 @@ def connection_lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "connection_log").dropDuplicates(["seq"])
 
 
-def clusters_of(spark: SparkSession, root: str) -> list[tuple[str, int]]:
-    return cluster_list(read_table(spark, root, "clusters"))
+def clusters_of(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "clusters")
 
 
 def attempts(spark: SparkSession, root: str) -> DataFrame:
@@ -49,17 +48,14 @@ def log_end(spark: SparkSession, root: str):
 
 def resolve_connection_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Each connect line with the cluster its request path names, or the default."""
-    c = clusters_of(spark, root)
     lines = connection_lines(spark, root).filter(F.col("action") == "connect")
-    return lines.select("seq", "client_id", "user_id", "path", cluster_of_path(F.col("path"), c).alias("cluster_id"))
+    return with_path_cluster(lines, clusters_of(spark, root)).select("seq", "client_id", "user_id", "path", "cluster_id")
 
 
 def assign_user_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Each connect line's cluster: the one asked for, or a stable hash spread."""
-    c = clusters_of(spark, root)
     lines = connection_lines(spark, root).filter(F.col("action") == "connect")
-    cluster, named = assigned_cluster(F.col("cluster_param"), F.col("user_id"), c)
-    return lines.select("seq", "user_id", cluster.alias("cluster_id"), named.alias("named"))
+    return with_assigned_cluster(lines, clusters_of(spark, root)).select("seq", "user_id", "cluster_id", "named")
 
 
 def subscription_intervals(spark: SparkSession, root: str) -> DataFrame:
@@ -137,14 +133,12 @@ def presence_notices(spark: SparkSession, root: str) -> DataFrame:
 def cluster_copies(spark: SparkSession, root: str) -> DataFrame:
     """Every forwardable record once per cluster; each cluster gets the full stream.
 
-    The cluster list is a small fixed dimension, so each record is replicated
-    in place with ``explode``; no join or shuffle is needed.
+    Each record is replicated in place with ``explode``; no join or shuffle
+    is needed.
     """
-    ids = [c for c, _ in clusters_of(spark, root)]
-    f = forwardable(spark, root).select("partition", "offset", "create_time")
-    return f.select(
-        "partition", "offset", F.explode(F.array(*[F.lit(i) for i in ids])).alias("cluster_id"), "create_time"
-    )
+    ids = clusters_of(spark, root).agg(F.collect_set("cluster_id")).scalar()
+    f = forwardable(spark, root).select("partition", "offset", "create_time", ids.alias("ids"))
+    return f.select("partition", "offset", F.explode("ids").alias("cluster_id"), "create_time")
 
 
 def deliver(points: DataFrame, subs: DataFrame, time_col: str, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
@@ -301,7 +295,6 @@ def cluster_concurrency(spark: SparkSession, root: str) -> DataFrame:
 def subscription_duration_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per cluster: open and closed subscriptions, evictions, and the mean,
     exact median and longest duration of closed ones."""
-    c = clusters_of(spark, root)
     s = _effective(spark, root).withColumn("dur", seconds_between("effective_end", "start_ts"))
     stats = s.groupBy("cluster_id").agg(
         F.count_if(F.col("effective_end").isNull()).alias("open"),
@@ -316,7 +309,7 @@ def subscription_duration_stats(spark: SparkSession, root: str) -> DataFrame:
     med = exact_quantiles(closed, ["cluster_id"], "dur_us", {"p50_us": 0.5}).select(
         "cluster_id", (F.col("p50_us") / F.lit(1_000_000.0)).alias("p50_s")
     )
-    base = spark.createDataFrame([(cid,) for cid, _ in c], "cluster_id string")
+    base = clusters_of(spark, root).select("cluster_id")
     out = base.join(stats, "cluster_id", "left").join(med, "cluster_id", "left")
     return out.select(
         "cluster_id",
