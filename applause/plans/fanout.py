@@ -69,7 +69,7 @@ def effective_subscriptions(spark: SparkSession, root: str) -> DataFrame:
     return out.drop("seq")
 
 
-def _effective(spark: SparkSession, root: str) -> DataFrame:
+def live_subscriptions(spark: SparkSession, root: str) -> DataFrame:
     """Effective subscriptions, materialised once: several branches of the
     fan-out queries read them (one row per connection, a small table)."""
     return materialize(cut_at_failures(subscription_intervals(spark, root), attempts(spark, root)))
@@ -79,7 +79,7 @@ def live_roster(spark: SparkSession, root: str) -> DataFrame:
     """Who is still subscribed, and where, at the end of the log, after failed
     subscribers are dropped; written as a table replaced on each run."""
     t_end = log_end(spark, root)
-    s = _effective(spark, root)
+    s = live_subscriptions(spark, root)
     live = s.filter(live_at(F.col("start_ts"), F.col("effective_end"), F.lit(t_end)))
     out = live.select("client_id", "user_id", "cluster_id", "start_ts")
     return replace_table(out, job_dir(spark, "live_roster", root))
@@ -155,7 +155,7 @@ def deliver(points: DataFrame, subs: DataFrame, time_col: str, bucket_seconds: i
 
 
 def _deliveries(spark: SparkSession, root: str, subs: DataFrame | None = None) -> DataFrame:
-    subs = _effective(spark, root) if subs is None else subs
+    subs = live_subscriptions(spark, root) if subs is None else subs
     f = forwardable(spark, root).select(
         "partition", "offset", F.col("create_time").alias("ts"), F.col("user_id").alias("sender"), "emoji_type"
     )
@@ -179,7 +179,7 @@ def delivery_counts(spark: SparkSession, root: str) -> DataFrame:
     or after it. Messages are records before the end minus records before
     the start. Work grows with records plus subscriptions, not their product.
     """
-    subs = _effective(spark, root)
+    subs = live_subscriptions(spark, root)
     recs = forwardable(spark, root).select(F.col("create_time").alias("t"))
     rec_rows = recs.select(
         F.lit(None).cast("string").alias("client_id"), F.lit("r").alias("edge"), "t", F.lit(1).alias("is_rec")
@@ -249,7 +249,7 @@ def cluster_concurrency(spark: SparkSession, root: str) -> DataFrame:
     together, so no window spans a whole cluster.
     """
     t_end = log_end(spark, root)
-    s = _effective(spark, root)
+    s = live_subscriptions(spark, root)
     endp = F.least(F.coalesce(F.col("effective_end"), F.lit(t_end)), F.lit(t_end))
     subs = s.select("cluster_id", F.col("start_ts").alias("s"), endp.alias("e")).filter(F.col("s") < F.col("e"))
     events = subs.select("cluster_id", F.col("s").alias("t"), F.lit(1).alias("d")).unionByName(
@@ -295,7 +295,7 @@ def cluster_concurrency(spark: SparkSession, root: str) -> DataFrame:
 def subscription_duration_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per cluster: open and closed subscriptions, evictions, and the mean,
     exact median and longest duration of closed ones."""
-    s = _effective(spark, root).withColumn("dur", seconds_between("effective_end", "start_ts"))
+    s = live_subscriptions(spark, root).withColumn("dur", seconds_between("effective_end", "start_ts"))
     stats = s.groupBy("cluster_id").agg(
         F.count_if(F.col("effective_end").isNull()).alias("open"),
         F.count("effective_end").alias("closed"),
@@ -326,7 +326,7 @@ def user_watch_time(spark: SparkSession, root: str) -> DataFrame:
     """Per user: connections, total subscribed time with overlapping connections
     counted once, and the first start. Open subscriptions end at the log's end."""
     t_end = log_end(spark, root)
-    s = _effective(spark, root)
+    s = live_subscriptions(spark, root)
     e = F.coalesce(F.col("effective_end"), F.lit(t_end))
     iv = s.select("user_id", "client_id", F.col("start_ts").alias("s"), e.alias("e"))
     stats = iv.groupBy("user_id").agg(F.count(F.lit(1)).alias("connections"), F.min("s").alias("first_start"))
@@ -386,13 +386,13 @@ def _notice_deliveries(spark: SparkSession, root: str, subs: DataFrame) -> DataF
 
 def notice_deliveries(spark: SparkSession, root: str) -> DataFrame:
     """Each presence notice given to every subscriber live at its time."""
-    d = _notice_deliveries(spark, root, _effective(spark, root))
+    d = _notice_deliveries(spark, root, live_subscriptions(spark, root))
     return d.select("seq", "client_id", "recipient", "kind", "ts")
 
 
 def feed_rows(spark: SparkSession, root: str) -> DataFrame:
     """All feed lines of all subscriptions, unnumbered."""
-    subs = _effective(spark, root)
+    subs = live_subscriptions(spark, root)
     subscribed = subs.select(
         "client_id",
         F.col("start_ts").alias("ts"),
