@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from applause.functions.text import feed_line, kind_rank
-from applause.functions.timebuckets import HOUR, MINUTE, bucket_index, floor_to, plus_seconds, seconds_between
+from applause.functions.timebuckets import HOUR, MICROS, MINUTE, bucket_index, floor_to, plus_seconds, seconds_between
+from applause.operators.audience import reached, receivers
 from applause.operators.intervals import contained_in, tail_bucket
 from applause.operators.quantiles import exact_quantiles
 from applause.operators.sequences import positions, prefix_before, sessionize
@@ -231,13 +232,19 @@ def delivery_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cluster_egress_per_minute(spark: SparkSession, root: str) -> DataFrame:
-    """Per cluster and minute: messages pushed, distinct records, distinct recipients."""
-    d = _deliveries(spark, root)
-    return d.groupBy("cluster_id", floor_to("ts", MINUTE).alias("window_start")).agg(
-        F.count(F.lit(1)).alias("deliveries"),
-        F.count_distinct("partition", "offset").alias("records"),
-        F.count_distinct("client_id").alias("recipients"),
+    """Per cluster and minute: messages pushed, distinct records, distinct recipients.
+
+    Everyone live receives the same records, so no record is paired with its recipients.
+    """
+    subs = live_subscriptions(spark, root)
+    sent = materialize(forwardable(spark, root).select(F.col("create_time").alias("t")))
+    key = ["cluster_id", "minute"]
+    pushed = reached(sent, subs).groupBy("cluster_id", bucket_index("t", MINUTE).alias("minute")).agg(
+        F.sum("live").alias("deliveries"), F.count(F.lit(1)).alias("records")
     )
+    served = receivers(subs, sent, MINUTE).groupBy("cluster_id", F.col("bucket").alias("minute")).agg(F.count(F.lit(1)).alias("recipients"))
+    start = F.timestamp_micros(F.col("minute") * (MINUTE * MICROS)).alias("window_start")
+    return pushed.join(served, key).select("cluster_id", start, "deliveries", "records", "recipients")
 
 
 def cluster_concurrency(spark: SparkSession, root: str) -> DataFrame:
@@ -446,7 +453,7 @@ def user_feeds(spark: SparkSession, root: str) -> DataFrame:
         "seq",
         feed_line(F.col("kind"), F.col("user"), F.col("emoji"), F.col("cluster_id")).alias("line"),
     )
-    laid_out = out.sortWithinPartitions("client_id", "position")
+    laid_out = out.repartitionByRange("client_id", "position").sortWithinPartitions("client_id", "position")
     return replace_table(laid_out, job_dir(spark, "user_feeds", root))
 
 

@@ -262,8 +262,9 @@ def reaction_volume_forecast(spark: SparkSession, root: str, history_days: int =
     For each emoji and hour h (every hour of the data and the hour after it),
     the seasonal level is the mean count at the same hour of day over up to
     ``history_days`` earlier days; the forecast scales it by how the previous
-    hour ran against its own seasonal level, and falls back to the previous
-    hour's count when there is no history. Each hourly count is spread to the
+    hour ran against its own seasonal level (one reaction is added to both, so
+    a silent hour lowers a forecast but never cancels it), and falls back to the
+    previous hour's count when there is no history. Each hourly count is spread to the
     hours it informs, so no ordered pass over the series is needed. ``actual``
     is the observed count (NULL for the hour after the data).
     """
@@ -286,7 +287,9 @@ def reaction_volume_forecast(spark: SparkSession, root: str, history_days: int =
     ).select("_null", "_e", (F.col("h") + F.col("k") * 24).alias("h"), "n")
     seasonal_sum = seasonal_parts.groupBy("_null", "_e", "h").agg(F.sum("n").alias("s"))
     days_back = F.least(F.lit(history_days), ((F.col("h") - F.lit(h0)) / F.lit(24)).cast("long"))
-    targets = hourly.select("_null", "_e", (F.col("h") + 1).alias("h")).union(hourly.select("_null", "_e", "h")).distinct()
+    targets = hourly.select("_null", "_e", (F.col("h") + 1).alias("h")).union(hourly.select("_null", "_e", "h"))
+    # Every emoji has a forecast for the hour to come, also one silent in the last hour.
+    targets = targets.union(hourly.select("_null", "_e", F.lit(h1 + 1).cast("long"))).distinct()
     t = targets.filter(F.col("h") > F.lit(h0))
     t = t.join(seasonal_sum, ["_null", "_e", "h"], "left").withColumn(
         "seasonal", F.when(days_back > 0, F.coalesce("s", F.lit(0)) / days_back)
@@ -299,7 +302,7 @@ def reaction_volume_forecast(spark: SparkSession, root: str, history_days: int =
     t = t.join(hourly.select("_null", "_e", (F.col("h") + 1).alias("h"), F.col("n").alias("prev_n")), ["_null", "_e", "h"], "left")
     t = t.join(hourly.select("_null", "_e", "h", F.col("n").alias("actual")), ["_null", "_e", "h"], "left")
     prev_n = F.coalesce(F.col("prev_n"), F.lit(0)).cast("double")
-    ratio = F.when(F.col("prev_seasonal") > 0, prev_n / F.col("prev_seasonal")).otherwise(F.lit(1.0))
+    ratio = F.when(F.col("prev_seasonal").isNotNull(), (prev_n + 1) / (F.col("prev_seasonal") + 1)).otherwise(F.lit(1.0))
     forecast = F.when(F.col("seasonal").isNotNull(), F.col("seasonal") * ratio).otherwise(prev_n)
     actual = F.when(F.col("h") <= F.lit(h1), F.coalesce(F.col("actual"), F.lit(0)))
     return t.select(
