@@ -5,6 +5,8 @@ itself. The others are compared with documents of the same language and source:
 a minimum-covariance-determinant (MCD) estimate gives each group its centre and
 covariance from the half that lies closest together, so junk cannot widen the
 norm it is judged by. Documents far out by Mahalanobis distance are rejected.
+All judged statistics are shares or averages, so none grows with the text and a
+long document is not rejected for its length.
 
 Everything runs as column expressions and grouped sums. What passes between
 steps is one row per group, so a group holding most of the corpus is still
@@ -33,11 +35,11 @@ WINDOW = 8
 
 #: The judged statistics, with the least spread each is given. A group whose
 #: documents are all alike would otherwise reject the first that differs at all.
-FEATURES = {"length": 0.5, "word_length": 0.1, "symbols": 0.3, "repetition": 0.15, "lines": 0.15}
+FEATURES = {"word_length": 0.1, "symbols": 0.3, "repetition": 0.15, "lines": 0.15}
 #: Median of the chi-squared distribution with one degree of freedom per feature.
-CHI2_MEDIAN = 4.351
+CHI2_MEDIAN = 3.357
 #: Squared distance beyond which a document is an outlier. For normal data that
-#: is one in 10**19; text statistics have longer tails, and clean text must stay.
+#: is one in 10**20; text statistics have longer tails, and clean text must stay.
 CUTOFF = 100.0
 
 
@@ -59,6 +61,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     repeats = F.size(F.array_distinct("windows")) < F.size("windows")
     ordered = counted.withColumns(
         {
+            "n_lines": F.size("lines").cast("long"),
             "n_dup_lines": (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"),
             "ordered": F.when(repeats, F.array_sort(F.transform("windows", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))),
         }
@@ -75,7 +78,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         lambda total, n: total + n,
     )
     return starts.select(
-        "doc_id", "lang", "source", "n_words", "word_chars", "n_symbols", "n_dup_lines",
+        "doc_id", "lang", "source", "n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines",
         F.coalesce(covered, F.lit(0)).cast("long").alias("n_repeat_words"),
     )
 
@@ -129,11 +132,10 @@ def _with_groups(stats: DataFrame, min_group: int) -> DataFrame:
     ready = stats.withColumns(
         {
             "own_group": own,
-            "length": F.log1p(F.col("n_words").cast("double")),
             "word_length": F.log((F.col("word_chars") + 1) / n),
             "symbols": F.log1p(100 * F.col("n_symbols") / n),
             "repetition": F.asin(F.sqrt(F.least(F.col("n_repeat_words") / n, F.lit(1.0)))),
-            "lines": F.log1p(F.col("n_dup_lines").cast("double")) / 2,
+            "lines": F.asin(F.sqrt(F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1)))),
         }
     )
     large = ready.filter(~F.col("base_failed")).groupBy("own_group").agg(F.count("*").alias("rows")).filter(F.col("rows") >= min_group)

@@ -54,6 +54,14 @@ def test_junk_is_an_outlier_and_prose_is_not(spark):
     assert {r.doc_id for r in rows if not r.kept} == set(range(300, 305))
 
 
+def test_long_clean_text_is_kept(spark):
+    lines = [prose(i, 10) for i in range(10_000)]
+    lines[5000:5040] = lines[:40]
+    texts = [prose(i, 40 + i % 90) for i in range(300)] + ["\n".join(lines)]
+    (row,) = quality.judge(corpus(spark, texts)).filter("doc_id = 300").collect()
+    assert (row.n_words, row.n_dup_lines, row.kept) == (100_000, 40, True)
+
+
 def test_fingerprints_and_links_match_brute_force(spark):
     chance = random.Random(3)
     seeds = [chance.getrandbits(64) for _ in range(12)]
