@@ -19,6 +19,7 @@ Defined cases: a null text is empty and gives only ``END``; rows sharing a
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import zlib
@@ -50,7 +51,8 @@ class Encoder:
 
     The tokenizer never joins a letter or sign with a blank after it, so a text
     may be cut before each single blank without changing its ids. Words repeat,
-    and their ids are remembered.
+    and their ids are remembered. Added tokens, such as end markers, are found in
+    the whole text before any cut.
     """
 
     def __init__(self, definition: str):
@@ -58,9 +60,29 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer, self.known = Tokenizer.from_str(definition), {}
+        added = json.loads(definition).get("added_tokens") or []
+        self.added = sorted((x["content"] for x in added), key=len, reverse=True)
+        self.markers = re.compile(f"({'|'.join(map(re.escape, self.added))})")
+        # Others depend on the text around them.
+        self.plain = not any(x[how] for x in added for how in ("single_word", "lstrip", "rstrip", "normalized"))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit numbers."""
+        marked = {i: x for i, x in enumerate(texts) if any(y in x for y in self.added)}
+        found = self._encode_unmarked(["" if i in marked else x for i, x in enumerate(texts)])
+        for i, text in marked.items():
+            parts = self.markers.split(text) if self.plain else [text]
+            # Every second part is a marker.
+            between = self._encode_unmarked(parts[::2]) if self.plain else self._encode_whole(parts)
+            markers = [*self._encode_whole(parts[1::2]), b""]
+            found[i] = b"".join(x for both in zip(between, markers, strict=True) for x in both)
+        return found
+
+    def _encode_whole(self, texts: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(x.ids, dtype="<u4").tobytes() for x in found]
+
+    def _encode_unmarked(self, texts: list[str]) -> list[bytes]:
         pieces = [_SAFE_CUT.split(x) if _UNEVEN_SPACE.search(x) else x.replace(" ", "\0 ").split("\0") for x in texts]
         new = set().union(*pieces) - self.known.keys()
         if len(self.known) + len(new) > REMEMBERED:
@@ -74,8 +96,7 @@ class Encoder:
     def _learn(self, new: list[str]) -> None:
         for at in range(0, len(new), 10_000):
             some = new[at : at + 10_000]
-            found = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            self.known.update((x, np.array(y.ids, dtype="<u4").tobytes()) for x, y in zip(some, found, strict=True))
+            self.known.update(zip(some, self._encode_whole(some), strict=True))
 
 
 @lru_cache(maxsize=2)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import random
 import re
@@ -213,6 +214,21 @@ def test_token_files_give_back_every_id(spark, odd_docs, scratch_dir):
         assert np.frombuffer(encoder.encode([text])[0], "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("how", [{}, {"rstrip": True}])
+def test_added_tokens_are_found_before_any_cut(how):
+    from tokenizers import Tokenizer
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        definition = json.load(file)
+    marker = definition["added_tokens"][0]
+    definition["added_tokens"] = [marker | how, marker | how | {"id": marker["id"] + 1, "content": "<| end of part |>"}]
+    text = json.dumps(definition)
+    encoder, tokenizer = token_files.Encoder(text), Tokenizer.from_str(text)
+    texts = ["plain text", "<|endoftext|>", "a<|endoftext|><|endoftext|>  b", "it's  <| end of part |> now\n<|endoftext|>\nx", "<|endoftext"]
+    for x, ids in zip(texts, encoder.encode(texts), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(x, add_special_tokens=False).ids
+
+
 def test_planes_round_trip():
     ids = np.random.default_rng(0).integers(0, 1 << 32, 3 * token_files.BLOCK // 2, dtype=np.uint32).astype("<u4").tobytes()
     assert token_files.from_planes(token_files.to_planes(ids)) == ids and token_files.to_planes(b"") == []
