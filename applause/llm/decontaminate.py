@@ -30,7 +30,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from applause.llm.storage import stored
+from applause.llm.storage import numbered, stored
 
 WINDOW = 13
 SHINGLE = 5
@@ -202,5 +202,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def keep_clean(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` that are not contaminated, columns unchanged."""
-    bad = contamination(docs, benchmark).filter("contaminated").select("doc_id")
-    return docs.join(stored(bad.distinct(), "contaminated"), "doc_id", "left_anti").select(*docs.columns)
+    rows = numbered(docs)
+    found = contamination(rows.select(F.col("row").alias("doc_id"), "doc.text"), benchmark)
+    bad = found.filter("contaminated").select(F.col("doc_id").alias("row"))
+    return rows.join(stored(bad, "contaminated"), "row", "left_anti").select("doc.*")

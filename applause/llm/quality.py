@@ -26,7 +26,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from applause.llm.storage import stored
+from applause.llm.storage import numbered, stored
 from applause.llm.text import WORD, full_text, words
 
 MIN_WORDS = 20
@@ -118,9 +118,11 @@ def judge(docs: DataFrame, cutoff: float = CUTOFF, min_group: int = 100, steps:
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose document passes, with their columns unchanged."""
-    rejected = judge(docs).filter(~F.col("kept")).select("doc_id")
-    return docs.join(stored(rejected.distinct(), "rejected"), "doc_id", "left_anti").select(*docs.columns)
+    """The rows of ``docs`` that pass, with their columns unchanged."""
+    rows = numbered(docs)
+    judged = judge(rows.select(F.col("row").alias("doc_id"), "doc.text", "doc.lang", "doc.source"))
+    rejected = judged.filter(~F.col("kept")).select(F.col("doc_id").alias("row"))
+    return rows.join(stored(rejected, "rejected"), "row", "left_anti").select("doc.*")
 
 
 def _with_groups(stats: DataFrame, min_group: int) -> DataFrame:

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from applause.llm.components import components
-from applause.llm.storage import stored
+from applause.llm.storage import numbered, stored
 
 SHINGLE = 3
 RADIUS = 3
@@ -178,6 +178,12 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIU
 
 
 def keep_first(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIUS) -> DataFrame:
-    """The rows of ``docs`` whose document comes first in its component, columns unchanged."""
-    later = near_duplicates(docs, shingle, radius).filter(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(stored(later.distinct(), "later"), "doc_id", "left_anti").select(*docs.columns)
+    """The first row of each component by ``doc_id``, columns unchanged.
+
+    One row stays of those that share the smallest ``doc_id``; rows without one come last.
+    """
+    rows = numbered(docs)
+    place = F.struct(F.col("doc.doc_id").isNull().alias("missing"), F.col("doc.doc_id").alias("id"), "row")
+    found = near_duplicates(rows.select(place.alias("doc_id"), "doc.text"), shingle, radius)
+    later = found.filter(F.col("doc_id.row") != F.col("component_id.row")).select("doc_id.row")
+    return rows.join(stored(later, "later"), "row", "left_anti").select("doc.*")

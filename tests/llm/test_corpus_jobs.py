@@ -38,6 +38,21 @@ def test_every_job_takes_odd_and_empty_tables(spark, odd_docs, no_docs):
         assert stage(no_docs).count() == 0
 
 
+def test_filters_tell_rows_apart_that_share_an_id_or_have_none(spark):
+    def table(*rows):
+        return spark.createDataFrame([(i, text, "en", "a") for i, text in rows], "doc_id bigint, text string, lang string, source string")
+
+    def left(docs):
+        return sorted(((r.doc_id, r.text) for r in docs.collect()), key=str)
+
+    one, two, three = (prose(i) for i in (21, 22, 23))
+    bench = spark.createDataFrame([("b", two)], "item_id string, text string")
+    assert left(quality.keep_good(table((1, one), (1, "short"), (None, "short"), (None, two)))) == [(1, one), (None, two)]
+    assert left(decontaminate.keep_clean(table((1, one), (1, two), (None, two), (None, three)), bench)) == [(1, one), (None, three)]
+    copies = table((5, one), (5, one), (7, one), (None, one), (5, two), (None, three), (None, three))
+    assert left(simhash.keep_first(copies)) == sorted([(5, one), (5, two), (None, three)], key=str)
+
+
 def test_repeated_words_match_a_plain_count(spark):
     phrase = prose(5, 9)
     texts = [f"{phrase} {prose(6, 5)} {phrase}", "a " * 40, prose(7), "x\ny\nx\n\n\nx", f"{phrase}\n{phrase}\n#$"]
