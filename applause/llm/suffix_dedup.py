@@ -14,6 +14,9 @@ corpus would shuffle it many times over, so most are settled before:
    distinct run, and tasks sort the suffixes: a multikey quicksort on 8-byte
    words to a shallow depth, then blind tries for the groups that still agree.
    A trie looks only at the words where its strings part.
+4. Where a common passage ends and each text goes on differently, one anchor has
+   a run for every text. Beyond ``MOST_RUNS`` its strings are sent one by one and
+   dealt by their own hash: equal ones still meet, and no task compares them all.
 
 Documents are dealt into blocks of about ``BLOCK_BYTES``. A block reports each
 distinct run once, so a passage that stands in every document costs one entry per
@@ -35,6 +38,8 @@ from pyspark.sql import functions as F
 
 LENGTH = 50
 BLOCK_BYTES = 12 << 20
+#: Distinct runs of one anchor that one task compares.
+MOST_RUNS = 1 << 14
 
 _GRAM = 16
 _STEP = 1 << 19
@@ -135,6 +140,17 @@ class Block:
     def distinct(self) -> np.ndarray:
         return np.flatnonzero(self.first == np.arange(len(self.first)))
 
+    def strings(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where each string of the runs ``at`` starts, its document's id, and its hash."""
+        count = self.runs.count[at]
+        starts = np.repeat(self.runs.start[at] - np.cumsum(count) + count, count) + np.arange(count.sum())
+        hashes = np.zeros(len(starts), np.uint64)
+        if len(starts):
+            words = _words(self.data)
+            for depth in (*range(0, LENGTH - 7, 8), LENGTH - 8):
+                hashes = _mix(_mix(hashes) * _ODD[0] ^ words[starts + depth])
+        return starts, np.repeat(self.ids[self.owner[at]], count), hashes
+
 
 def _flat(column: pa.ChunkedArray, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), kind)
@@ -155,8 +171,16 @@ def _report(buckets: int):
     return run
 
 
-def _settle(key: tuple, table: pa.Table) -> pa.Table:
-    """Tell each block which of its runs are covered, and which must be compared."""
+def _settle(most_runs: int):
+    """Tell each block which of its runs are covered, and which must be compared, whole or split into strings."""
+
+    def run(key: tuple, table: pa.Table) -> pa.Table:
+        return _verdicts(table, most_runs)
+
+    return run
+
+
+def _verdicts(table: pa.Table, most_runs: int) -> pa.Table:
     anchors, keys, ids = (_flat(table.column(x), kind) for x, kind in (("anchors", np.uint64), ("keys", np.uint64), ("ids", np.int64)))
     blocks = np.repeat(table.column("block").to_numpy(), [len(x) // 8 for x in table.column("keys").to_pylist()])
     order = np.lexsort((ids, keys, anchors))
@@ -164,32 +188,39 @@ def _settle(key: tuple, table: pa.Table) -> pa.Table:
     new_anchor = np.concatenate([[True], anchors[1:] != anchors[:-1]])
     new_key = np.concatenate([[True], (keys[1:] != keys[:-1])]) | new_anchor
     group = np.cumsum(new_anchor) - 1
-    compared = new_key & (np.bincount(group, weights=new_key)[group] > 1)
-    told = [(blocks[x], keys[x]) for x in (~new_key, compared)]
-    rows = {"block": [], "covered": [], "compared": []}
+    distinct = np.bincount(group, weights=new_key)[group]
+    compared, split = new_key & (distinct > 1) & (distinct <= most_runs), new_key & (distinct > max(1, most_runs))
+    told = [(blocks[x], keys[x]) for x in (~new_key, compared, split)]
+    rows = {"block": [], "covered": [], "compared": [], "split": []}
     for block in np.unique(np.concatenate([x[0] for x in told])):
         rows["block"].append(int(block))
-        for name, (where, values) in zip(("covered", "compared"), told, strict=True):
+        for name, (where, values) in zip(("covered", "compared", "split"), told, strict=True):
             rows[name].append(values[where == block].tobytes())
-    return pa.table([pa.array(x, k) for x, k in zip(rows.values(), (pa.int64(), pa.binary(), pa.binary()), strict=True)], list(rows))
+    return pa.table([pa.array(x, k) for x, k in zip(rows.values(), (pa.int64(), pa.binary(), pa.binary(), pa.binary()), strict=True)], list(rows))
 
 
 def _send(buckets: int):
-    """The bytes of the runs that must be compared."""
+    """The bytes of the runs that must be compared; of split ones, each distinct string as a run of one."""
 
     def run(key: tuple, table: pa.Table, told: pa.Table) -> pa.Table:
         names = ["bucket", "block", "key", "id", "count", "stretch"]
         kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary()]
-        wanted = _flat(told.column("compared"), np.uint64)
-        if not len(wanted) or not len(table):
+        wanted, split = (_flat(told.column(x), np.uint64) for x in ("compared", "split"))
+        if not len(wanted) + len(split) or not len(table):
             return pa.table([pa.array([], k) for k in kinds], names)
         block = Block.of(table)
-        at = block.distinct()
-        at = at[np.isin(block.runs.key[at], wanted)]
-        start, count, data = block.runs.start[at], block.runs.count[at], block.data.tobytes()
+        distinct = block.distinct()
+        at = distinct[np.isin(block.runs.key[distinct], wanted)]
+        starts, ids, hashes = block.strings(distinct[np.isin(block.runs.key[distinct], split)])
+        # Documents stand in order of id, so the first of equal strings has the least.
+        hashes, first = np.unique(hashes, return_index=True)
+        start = np.concatenate([block.runs.start[at], starts[first]])
+        count = np.concatenate([block.runs.count[at], np.ones(len(first), np.int64)])
+        keys, ids = np.concatenate([block.runs.key[at], hashes]), np.concatenate([block.ids[block.owner[at]], ids[first]])
+        data = block.data.tobytes()
         stretches = [data[a:b] for a, b in zip(start.tolist(), (start + count + LENGTH - 1).tolist(), strict=True)]
-        bucket = (block.runs.anchor[at] % np.uint64(buckets)).astype(np.int64)
-        columns = [bucket, np.full(len(at), key[0].as_py()), block.runs.key[at].view(np.int64), block.ids[block.owner[at]], count, stretches]
+        bucket = (np.concatenate([block.runs.anchor[at], hashes]) % np.uint64(buckets)).astype(np.int64)
+        columns = [bucket, np.full(len(keys), key[0].as_py()), keys.view(np.int64), ids, count, stretches]
         return pa.table([pa.array(x, k) for x, k in zip(columns, kinds, strict=True)], names)
 
     return run
@@ -280,6 +311,11 @@ def _remove(key: tuple, table: pa.Table, told: pa.Table) -> pa.Table:
         at = runs.start[i] + np.flatnonzero(np.frombuffer(masks[int(runs.key[i].view(np.int64))], bool))
         edges[at] += 1
         edges[at + LENGTH] -= 1
+    starts, own, hashes = block.strings(np.flatnonzero(~covered & np.isin(runs.key, _flat(told.column("split"), np.uint64))))
+    _, first, same = np.unique(hashes, return_index=True, return_inverse=True)
+    gone = starts[(own > own[first[same]]) | np.isin(hashes.view(np.int64), np.fromiter(masks, np.int64, len(masks)))]
+    np.add.at(edges, gone, 1)
+    np.add.at(edges, gone + LENGTH, -1)
     rows, low, open_ = [], 0, 0
     for high in block.ends.tolist():
         depth = np.cumsum(edges[low:high], dtype=np.int32) + np.int32(open_)
@@ -294,7 +330,7 @@ def _remove(key: tuple, table: pa.Table, told: pa.Table) -> pa.Table:
     )
 
 
-def remove_repeats(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def remove_repeats(docs: DataFrame, block_bytes: int = BLOCK_BYTES, most_runs: int = MOST_RUNS) -> DataFrame:
     """``doc_id``, ``n_bytes``, the removed byte ``spans`` and the ``kept`` bytes of each row."""
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = total // block_bytes + 1
@@ -302,14 +338,14 @@ def remove_repeats(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"), F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).alias("block"))
     by_block = texts.groupBy("block")
     reported = by_block.applyInArrow(_report(blocks), "bucket bigint, block bigint, anchors binary, keys binary, ids binary")
-    told = reported.groupBy("bucket").applyInArrow(_settle, "block bigint, covered binary, compared binary")
+    told = reported.groupBy("bucket").applyInArrow(_settle(most_runs), "block bigint, covered binary, compared binary, split binary")
     sent = by_block.cogroup(told.groupBy("block")).applyInArrow(
         _send(4 * blocks), "bucket bigint, block bigint, key bigint, id bigint, count int, stretch binary"
     )
     found = sent.groupBy("bucket").applyInArrow(_compare, "block bigint, key bigint, mask binary")
     empty = F.lit(b"")
-    verdicts = told.select("block", "covered", F.lit(0).cast("bigint").alias("key"), empty.alias("mask")).unionAll(
-        found.select("block", empty.alias("covered"), "key", "mask")
+    verdicts = told.select("block", "covered", "split", F.lit(0).cast("bigint").alias("key"), empty.alias("mask")).unionAll(
+        found.select("block", empty.alias("covered"), empty.alias("split"), "key", "mask")
     )
     return by_block.cogroup(verdicts.groupBy("block")).applyInArrow(
         _remove, f"doc_id {kind}, n_bytes bigint, spans array<struct<start:bigint,end:bigint>>, kept binary"

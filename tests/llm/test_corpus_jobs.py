@@ -9,6 +9,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -128,7 +129,8 @@ def test_benchmark_windows_are_found_at_any_place(spark):
     ]
 
 
-def test_repeats_match_brute_force(spark):
+@pytest.mark.parametrize("most_runs", [suffix_dedup.MOST_RUNS, 3, 1])
+def test_repeats_match_brute_force(spark, most_runs):
     chance = random.Random(8)
     base = [prose(i, 40).encode() for i in range(6)]
     texts = []
@@ -139,13 +141,23 @@ def test_repeats_match_brute_force(spark):
     for i, text in enumerate(texts):
         for at in range(len(text) - 49):
             first.setdefault(text[at : at + 50], i)
-    found = suffix_dedup.remove_repeats(corpus(spark, texts), block_bytes=700)
+    found = suffix_dedup.remove_repeats(corpus(spark, texts), block_bytes=700, most_runs=most_runs)
     for row in found.collect():
         text = texts[row.doc_id]
         gone = {k for at in range(len(text) - 49) if first[text[at : at + 50]] < row.doc_id for k in range(at, at + 50)}
         assert bytes(row.kept).decode() == "".join(x for k, x in enumerate(text) if k not in gone)
 
 
+def test_no_task_compares_all_ends_of_a_common_passage():
+    passage = prose(1, 40)
+    texts = pa.table({"doc_id": range(300), "text": [f"{passage} {prose(i + 2, 30)}".encode() for i in range(300)]})
+    key = (pa.scalar(0),)
+    told = suffix_dedup._settle(20)(key, pa.concat_tables([suffix_dedup._report(1)(key, texts)]))
+    sent = suffix_dedup._send(64)(key, texts, told)
+    sizes = Counter(sent.column("bucket").to_pylist())
+    assert sent.num_rows > 300 and max(sizes.values()) < sent.num_rows / 10
+
+
 def test_suffixes_group_as_their_bytes_do():
     chance = np.random.default_rng(0)
     data = np.frombuffer(b"".join(bytes(chance.integers(97, 99, 1)) * int(n) for n in chance.integers(1, 70, 90)), np.uint8)
