@@ -13,7 +13,21 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from applause.llm import chat, decontaminate, language, mixing, pii, quality, sharding, simhash, suffix_dedup, token_files
+from applause.llm import (
+    chat,
+    decontaminate,
+    divergence,
+    language,
+    mixing,
+    neighbours,
+    pii,
+    quality,
+    resample,
+    sharding,
+    simhash,
+    suffix_dedup,
+    token_files,
+)
 from applause.llm.storage import read
 from applause.session import shared_dir
 
@@ -107,3 +121,21 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def documents_like_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    """How much each document resembles the benchmark texts, and a draw of a tenth by that."""
+    drawn = resample.resample(read(spark, root, "documents"), read(spark, root, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def source_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and in which."""
+    return divergence.divergence(read(spark, root, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 vectors nearest to every twentieth one."""
+    vectors = read(spark, root, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    found = neighbours.nearest(vectors, F.col("id") % 20 == 0)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
