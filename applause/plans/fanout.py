@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from applause.functions.text import feed_line, kind_rank
 from applause.functions.timebuckets import HOUR, MICROS, MINUTE, bucket_index, floor_to, plus_seconds, seconds_between
 from applause.operators.audience import reached, receivers
-from applause.operators.intervals import contained_in, tail_bucket
+from applause.operators.intervals import contained_in
 from applause.operators.quantiles import exact_quantiles
 from applause.operators.sequences import positions, prefix_before, sessionize
 from applause.operators.subscriptions import (
@@ -151,8 +151,7 @@ def deliver(points: DataFrame, subs: DataFrame, time_col: str, bucket_seconds: i
         F.col("start_ts").alias("_s"),
         F.col("effective_end").alias("_e"),
     )
-    tail = tail_bucket(s, "_s", "_e", bucket_seconds)
-    return contained_in(points, s, time_col, "_s", "_e", bucket_seconds, tail).drop("_s", "_e")
+    return contained_in(points, s, time_col, "_s", "_e", bucket_seconds).drop("_s", "_e")
 
 
 def _deliveries(spark: SparkSession, root: str, subs: DataFrame | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
-from applause.operators.intervals import contained_in
+from applause.operators.intervals import contained_in, covering_spans
 from applause.operators.quantiles import exact_quantiles
 from applause.operators.ranking import top_k
 from applause.operators.sequences import positions, prefix_max_before, sessionize
@@ -95,6 +95,22 @@ def test_contained_in_equals_plain_inequality_join(spark):
     assert "NestedLoop" not in plan and "Cartesian" not in plan
 
 
+def test_long_intervals_are_covered_by_few_spans(spark):
+    rnd = random.Random(4)
+    ivs = [("open", T0, None), ("ten_years", T0, dt.datetime(2035, 5, 5)), ("before", dt.datetime(1960, 1, 1), dt.datetime(1961, 1, 1))]
+    for j in range(60):
+        s = T0 + dt.timedelta(seconds=rnd.randint(0, 10**8))
+        ivs.append((f"c{j}", s, s + dt.timedelta(seconds=rnd.randint(1, 10 ** rnd.randint(1, 8)))))
+    points = [(i, rnd.choice(ivs[3:])[1 + i % 2] + dt.timedelta(microseconds=rnd.choice([-1, 0, 1]))) for i in range(400)]
+    points += [(900, dt.datetime(1960, 6, 1)), (901, dt.datetime(1965, 1, 1)), (902, dt.datetime(2400, 1, 1)), (903, None)]
+    iv, p = spark.createDataFrame(ivs, "c string, s timestamp, e timestamp"), spark.createDataFrame(points, "i long, t timestamp")
+    exp = pd.DataFrame([(i, c) for i, t in points for c, s, e in ivs if t and s <= t and (e is None or t < e)], columns=["i", "c"])
+    for seconds in (10, 600):
+        most = iv.select(F.max(F.size(covering_spans("s", "e", seconds)))).first()[0]
+        assert most < 100
+        assert_same_rows(contained_in(p, iv, "t", "s", "e", seconds).select("i", "c"), exp, ["i", "c"])
+
+
 def test_exact_quantiles_inverted_cdf(spark):
     rnd = np.random.default_rng(5)
     rows = [("g", int(v)) for v in rnd.integers(0, 50, 501)] + [("h", 7), ("h", None), ("one", 3)]
