@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
-from applause.operators.intervals import contained_in, covering_spans
+from applause.operators.intervals import contained_in, with_covering_spans
 from applause.operators.quantiles import exact_quantiles
 from applause.operators.ranking import top_k
 from applause.operators.sequences import positions, prefix_max_before, sessionize
@@ -106,7 +106,7 @@ def test_long_intervals_are_covered_by_few_spans(spark):
     iv, p = spark.createDataFrame(ivs, "c string, s timestamp, e timestamp"), spark.createDataFrame(points, "i long, t timestamp")
     exp = pd.DataFrame([(i, c) for i, t in points for c, s, e in ivs if t and s <= t and (e is None or t < e)], columns=["i", "c"])
     for seconds in (10, 600):
-        most = iv.select(F.max(F.size(covering_spans("s", "e", seconds)))).first()[0]
+        most = with_covering_spans(iv, "s", "e", seconds).select(F.max(F.size("_spans"))).first()[0]
         assert most < 100
         assert_same_rows(contained_in(p, iv, "t", "s", "e", seconds).select("i", "c"), exp, ["i", "c"])
 
