@@ -108,9 +108,9 @@ def plan_mix(docs: DataFrame, seed: int = 0) -> DataFrame:
 
 def mix(docs: DataFrame, seed: int = 0) -> DataFrame:
     """The mix itself: each row of ``docs`` as often as it is taken, columns unchanged."""
-    sized = docs.withColumn("mix_size", word_count(F.col("text")))
-    taken = with_copies(sized, _rates(sized, "mix_size"), "mix_size", "doc_id", seed, "mix_copies").filter(F.col("mix_copies") > 0)
-    return taken.withColumn("mix_copy", F.explode(F.sequence(F.lit(1), F.col("mix_copies")))).select(*docs.columns)
+    rows = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.struct(*docs.columns).alias("doc"))
+    taken = with_copies(rows, _rates(rows, "size"), "size", "doc_id", seed).filter(F.col("copies") > 0)
+    return taken.select("doc", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("doc.*")
 
 
 def _rates(sized: DataFrame, size: str) -> DataFrame:

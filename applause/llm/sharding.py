@@ -65,10 +65,13 @@ def directory(hashes: DataFrame, max_bytes: int = MAX_BYTES) -> DataFrame:
 
 
 def with_shards(docs: DataFrame, max_bytes: int = MAX_BYTES) -> DataFrame:
-    """Add ``n_bytes``, ``shard`` (the shard's hash bits as text) and ``shard_bytes`` to each row."""
-    size = F.octet_length(full_text(F.col("text"))).cast("long")
-    sized = docs.drop("n_bytes", "shard", "shard_bytes").withColumn("n_bytes", size)
-    hashed = sized.withColumn("shard_hash", F.xxhash64("doc_id", "text"))
+    """Add ``n_bytes``, ``shard`` (the shard's hash bits as text) and ``shard_bytes`` to each row.
+
+    Columns of these three names are replaced; all others are returned unchanged.
+    """
+    size = F.octet_length(full_text(F.col("text"))).cast("long").alias("n_bytes")
+    kept = docs.drop("n_bytes", "shard", "shard_bytes").columns
+    hashed = docs.select(F.struct(*kept).alias("doc"), size, F.xxhash64("doc_id", "text").alias("shard_hash"))
     shards = directory(hashed.select(F.col("shard_hash").alias("hash"), "n_bytes"), max_bytes)
     # The directory has an entry for each value of the leading bits. A shallow
     # shard stands behind several entries, a deep one shares its entry.
@@ -83,4 +86,4 @@ def with_shards(docs: DataFrame, max_bytes: int = MAX_BYTES) -> DataFrame:
     ).withColumn("shard_entry", F.explode(F.sequence(first, first + span - 1)))
     own = F.expr("IF(shard_depth = 0, 0L, shiftrightunsigned(shard_hash, 64 - shard_depth))") == F.col("shard_prefix")
     found = hashed.join(entries, (_leading(F.col("shard_hash"), bits) == F.col("shard_entry")) & own)
-    return found.select(*sized.columns, "shard", "shard_bytes")
+    return found.select("doc.*", "n_bytes", "shard", "shard_bytes")

@@ -174,6 +174,15 @@ def test_targets_stop_at_three_times_a_source(spark):
     assert {r.source: round(r.target, 6) for r in found.collect()} == {"a": 300, "b": 3000, "c": 2800, None: 0}
 
 
+def test_columns_of_any_name_come_back_unchanged(spark):
+    extra = {x: F.concat(F.lit(f"{x} of "), F.col("doc_id")) for x in ("s", "c", "l", "size", "copies", "doc", "mix_size", "shard_hash", "shard_entry")}
+    docs = corpus(spark, [prose(i, 20) for i in range(60)]).withColumns(extra)
+    rows = {tuple(x) for x in docs.collect()}
+    mixed, shards = mixing.mix(docs), sharding.with_shards(docs, 2000)
+    assert mixed.columns == docs.columns and {tuple(x) for x in mixed.collect()} <= rows
+    assert {tuple(x) for x in shards.select(*docs.columns).collect()} == rows
+
+
 def test_mix_comes_near_its_targets(spark):
     sources = [corpus(spark, [prose(i, 1 + i % 37) for i in range(n)], source=s) for s, n in (("a", 300), ("b", 300), ("c", 900))]
     docs = sources[0].unionAll(sources[1]).unionAll(sources[2])
