@@ -37,12 +37,14 @@ def json_object_map(text: Column) -> Column:
 
     The parser stops at the end of a value and ignores what follows. So the text
     is parsed as the first of two array elements, and counts only if the second,
-    a closing mark, comes right after it.
+    a closing mark, comes right after it. The mark is the text's own digest, which
+    no sender can write into the text.
     """
     shaped = F.startswith(F.btrim(text, F.lit(JSON_SPACE)), F.lit("{"))
-    enclosed = F.concat(F.lit("["), text, F.lit(',{"end":"end"}]'))
+    mark = F.md5(text)
+    enclosed = F.concat(F.lit("["), text, F.lit(',{"'), mark, F.lit('":""}]'))
     parsed = F.from_json(enclosed, "array<map<string,string>>", _STRICT)
-    only = F.filter(F.array(parsed), lambda x: (F.size(x) == 2) & (F.get(F.map_keys(F.get(x, F.lit(1))), F.lit(0)) == F.lit("end")))
+    only = F.filter(F.array(parsed), lambda x: (F.size(x) == 2) & (F.get(F.map_keys(F.get(x, F.lit(1))), F.lit(0)) == mark))
     return F.when(shaped, F.get(F.get(only, F.lit(0)), F.lit(0)))
 
 
@@ -74,25 +76,51 @@ def raw_non_bmp(text: Column) -> Column:
     return F.when(text.rlike(_SURROGATE_PAIR), joined).otherwise(text)
 
 
+# A string, a bracket, comma or colon, or a literal, in the text of a JSON value.
+_TOKEN = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"|[{}\[\],:]|[^\s{}\[\],:"]+'
+
+
+def written_value(text: Column, key: str) -> Column:
+    """The first token of what the outer object of ``text`` holds under ``key``, as written.
+
+    Tokens are read in order while counting brackets, so keys of nested objects do not
+    count. A key given twice takes its last value. ``text`` must be a JSON object.
+    """
+
+    def state(depth: Column, name: Column, after: Column, found: Column) -> Column:
+        return F.struct(depth.alias("depth"), name.alias("name"), after.alias("after"), found.alias("found"))
+
+    def read(s: Column, token: Column) -> Column:
+        outer, value = s["depth"] == 1, s["after"]
+        opens, closes = token.isin("{", "["), token.isin("}", "]")
+        is_name = outer & ~value & F.startswith(token, F.lit('"'))
+        name = F.get(F.from_json(F.concat(F.lit("["), token, F.lit("]")), "array<string>"), F.lit(0))
+        holds = outer & value & ~token.isin(",", "}") & (s["name"] == key)
+        return state(
+            s["depth"] + F.when(opens, 1).when(closes, -1).otherwise(0),
+            F.when(is_name, name).otherwise(s["name"]),
+            F.when(outer & (token == ":"), True).when(outer & (token == ","), False).otherwise(value),
+            F.when(holds, token).otherwise(s["found"]),
+        )
+
+    none = F.lit(None).cast("string")
+    return F.aggregate(F.regexp_extract_all(text, F.lit(_TOKEN), 0), state(F.lit(0), none, F.lit(False), none), read, lambda s: s["found"])
+
+
 def last_value(keys: Column, values: Column, key: str, text: Column) -> Column:
     """The value of the last occurrence of ``key``; NULL when absent.
 
     Nested objects and arrays come back as compact JSON text with every
-    non-ASCII character written raw. The parser writes numbers anew, so one with
-    a fraction or exponent is looked up in ``text``, the JSON it came from; so is
-    the type of a value that looks nested, since a string may look so too.
+    non-ASCII character written raw. The parser writes some numbers anew, and a
+    string may look like a number or an object, so such values are looked up in
+    ``text``, the JSON they came from.
     """
     pos_from_end = F.array_position(F.reverse(keys), F.lit(key))
     v = F.element_at(values, (F.size(keys) - pos_from_end + 1).cast("int"))
-    written = F.regexp_extract_all(text, F.lit(rf'"{key}"\s*:\s*([\[{{"]|-?[0-9][0-9.eE+-]*)'), 1)
-    literal = F.try_element_at(F.filter(written, lambda x: x.try_cast("double") == v.try_cast("double")), F.lit(-1))
-    nested = F.try_element_at(written, F.lit(-1)).isin("{", "[")
-    value = (
-        F.when(v.rlike(r"^[\[{]"), F.when(nested, raw_non_bmp(v)).otherwise(v))
-        .when(v.rlike(r"^-?[0-9]+(\.|[eE])"), F.coalesce(literal, v))
-        .otherwise(v)
-    )
-    return F.when(pos_from_end > 0, value)
+    written = written_value(text, key)
+    unclear = v.rlike(r"^([\[{]|-?0$|-?[0-9]+(\.|[eE]))")
+    value = F.when(F.startswith(written, F.lit('"')), v).when(written.isin("{", "["), raw_non_bmp(v)).otherwise(written)
+    return F.when(pos_from_end > 0, F.when(unclear, value).otherwise(v))
 
 
 def parsed_object(text: Column, valid: Column | None = None) -> Column:

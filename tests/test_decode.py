@@ -43,6 +43,11 @@ STRICT = [
     (b'{"user_id": "a", "emoji_type": "b", "timestamp": "c"} junk }', ("malformed", None, None, None)),
     (b'{"user_id": 1.50, "emoji_type": 1e3, "timestamp": -2.0E-1}', ("ok", "1.50", "1e3", "-2.0E-1")),
     (b'{"user_id": "1.50", "emoji_type": "[\\\\ud83d\\\\udc4d", "timestamp": [1, 2]}', ("ok", "1.50", "[\\ud83d\\udc4d", "[1,2]")),
+    (b'{"user_id": "a", "emoji_type": "b", "timestamp": "c"},{"end":"end"}] junk', ("malformed", None, None, None)),
+    (b'{"user_id": 1.50, "emoji_type": -0, "timestamp": 0, "x": {"user_id": 1.5, "timestamp": -0}}', ("ok", "1.50", "-0", "0")),
+    (b'{"user\\u005fid": 1.50, "emoji_type": "1.5", "timestamp": "-0", "x": [{"emoji_type": 1.50}]}', ("ok", "1.50", "1.5", "-0")),
+    (b'{"user_id": "[\\\\ud83d\\\\udc4d", "emoji_type": "{", "timestamp": 2e1, "x": {"user_id": [1], "y": "\\"timestamp\\":2E1"}}', ("ok", "[\\ud83d\\udc4d", "{", "2e1")),
+    (b'{"user_id": 1.0, "emoji_type": 1, "timestamp": {"a": 1.5}, "user_id": 1.00}', ("ok", "1.00", "1", '{"a":1.5}')),
 ]
 
 
