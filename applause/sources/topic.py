@@ -55,7 +55,7 @@ def read_topic(
     For a broker, ``starting`` is ``latest``, ``earliest`` or a JSON map of
     partition offsets, and ``max_per_trigger`` caps records per micro-batch.
     For a folder, ``max_per_trigger`` caps files per micro-batch and the
-    whole folder is read from the start.
+    whole folder is read from the start; :func:`from_stored_start` skips a part.
     """
     use_utc(spark)
     broker = parse_source(source)
@@ -76,6 +76,34 @@ def read_topic(
     return reader.parquet(source)
 
 
+STARTS = "partition int, start bigint"
+
+
+def start_offsets(records: DataFrame, since: str | None = None) -> DataFrame:
+    """Where to begin in each partition of a topic, as ``partition`` and ``start``.
+
+    That is the smallest offset whose record is not older than ``since``, or the one
+    after the last where there is none, or where ``since`` is not given.
+    """
+    after = F.max("offset") + 1
+    if since is None:
+        return records.groupBy("partition").agg(after.alias("start"))
+    late = F.col("timestamp") >= F.lit(since).cast("timestamp")
+    return records.groupBy("partition").agg(F.coalesce(F.min(F.when(late, F.col("offset"))), after).alias("start"))
+
+
+def from_stored_start(stream: DataFrame, records: DataFrame, path: str, since: str | None = None) -> DataFrame:
+    """The part of a topic ``stream`` from a start that is resolved once and kept at ``path``.
+
+    ``records`` is what the topic holds now. A restarted job finds the stored start and
+    goes on from its checkpoint, not from the new end. Partitions that did not exist at
+    the start are read whole.
+    """
+    start_offsets(records, since).write.mode("ignore").parquet(path)
+    starts = stream.sparkSession.read.schema(STARTS).parquet(path)
+    return stream.join(starts, "partition", "left").filter(F.col("offset") >= F.coalesce("start", F.lit(0))).drop("start")
+
+
 def publish(df: DataFrame, sink: str, checkpoint: str, trigger: str = PUBLISH_TRIGGER) -> StreamingQuery:
     """Append records (a ``value`` column, optional ``key``) to the topic,
     unkeyed and unchanged, in small micro-batches."""
