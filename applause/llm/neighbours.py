@@ -35,7 +35,7 @@ from applause.llm.storage import stored
 LINKS = 48
 #: Nodes that a search keeps and goes on from.
 BEAM = 128
-#: Nodes in a block: the rows compared at the start, and those whose visitors meet in one task.
+#: Nodes in a block, at most about: those compared at the start, and those whose visitors meet in one task.
 BLOCK = 8192
 #: Nodes that meet at one node; where more link to it, they are dealt into several meetings.
 MEETING = 256
@@ -201,12 +201,14 @@ def _coded(nodes: DataFrame) -> DataFrame:
 def neighbour_graph(nodes: DataFrame) -> tuple[DataFrame, int]:
     """Link each node (``row``, ``vector``) to its nearest; also returns the number of blocks."""
     coded = stored(_coded(nodes), "codes")
-    blocks = max(1, -(-coded.count() // BLOCK))
+    full = max(1, -(-coded.count() // BLOCK))
     # Two random groupings: what is near in one is not cut off from the other.
-    dealt = [coded.withColumn("block", F.pmod(F.xxhash64("row", F.lit(i)), F.lit(blocks))) for i in range(2)]
+    dealt = [coded.withColumn("block", F.pmod(F.xxhash64("row", F.lit(i)), F.lit(full))) for i in range(2)]
     start = [x.groupBy("block").applyInArrow(_nearest_of_all, PROPOSALS) for x in dealt]
     none = [F.array().cast(kind).alias(c) for c, kind in (("near", "array<bigint>"), ("score", "array<float>"), ("fresh", "array<boolean>"))]
     graph = stored(_merged(coded.select("row", "code", *none), start[0].unionAll(start[1]), LINKS), "graph")
+    # Visitors meet in as many tasks as other shuffles have, or more where blocks would be too large.
+    blocks = max(full, int(coded.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     for _ in range(MOST_ROUNDS):
         met = _visits(graph, blocks, True, True, LINKS).groupBy("block").applyInArrow(_meet, PROPOSALS)
         graph = stored(_merged(graph, met, LINKS), "graph")
