@@ -30,7 +30,7 @@ from applause.llm.storage import stored
 
 LEAST_DOCS = 10
 #: Counted terms that one task holds before it passes them on.
-HELD = 1 << 18
+HELD = 1 << 19
 #: Source and term pairs that are compared in one task, about.
 COMPARED = 100_000
 #: Cells of two lists of bit maps that are worked out at once.
@@ -43,11 +43,13 @@ LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or 97 <= c <= 122 els
 def _counted(docs: DataFrame) -> DataFrame:
     """``n`` occurrences of each term in ``docs`` documents, per language and source."""
 
-    def table(held: dict[tuple[str, str], tuple[Counter, Counter]]) -> pa.RecordBatch:
-        rows = [(*group, term, n, within[term]) for group, (found, within) in held.items() for term, n in found.items()]
-        columns = list(zip(*rows, strict=True)) or [()] * 5
-        kinds = [pa.string(), pa.string(), pa.binary(), pa.int64(), pa.int64()]
-        return pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(columns, kinds, strict=True)], ["lang", "source", "term", "n", "docs"])
+    names = ["lang", "source", "term", "n", "docs"]
+
+    def tables(held: dict[tuple[str, str], tuple[Counter, Counter]]) -> Iterator[pa.RecordBatch]:
+        for group, (found, within) in held.items():
+            # Both counters met their terms in the same order.
+            counts = [pa.array(np.fromiter(x.values(), np.int64, len(x))) for x in (found, within)]
+            yield pa.RecordBatch.from_arrays([*(pa.repeat(x, len(found)) for x in group), pa.array(list(found), pa.binary()), *counts], names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = {}, 0
@@ -57,12 +59,12 @@ def _counted(docs: DataFrame) -> DataFrame:
                 found, within = held.setdefault((lang, source), (Counter(), Counter()))
                 before = len(found)
                 found.update(terms)
-                within.update(set(terms))
+                within.update(dict.fromkeys(terms).keys())
                 size += len(found) - before
                 if size > HELD:
-                    yield table(held)
+                    yield from tables(held)
                     held, size = {}, 0
-        yield table(held)
+        yield from tables(held)
 
     texts = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")])
     counts = texts.mapInArrow(run, "lang string, source string, term binary, n bigint, docs bigint")
