@@ -21,13 +21,15 @@ from __future__ import annotations
 
 import json
 import os
-import re
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -37,66 +39,105 @@ END = 0
 BLOCK = 1 << 16
 #: A chunk is closed once it has so many ids.
 CHUNK = 1 << 18
-#: Pieces of text whose ids a worker remembers.
-REMEMBERED = 400_000
+#: Texts are encoded together up to about so many bytes.
+TOGETHER = 16 << 20
 
-_UNEVEN_SPACE = re.compile(r"\s | \s|\0")
-_SAFE_CUT = re.compile(r"(?<=\S)(?= \S)")
-#: Between a letter and a sign, and around a single line feed, tokens always end too.
-_FINER_CUT = re.compile(r"(?<=[^\W\d_])(?=[^\w\s])|(?<=\S)(?=\n\S)|(?<=\S\n)(?=\S)")
+_BLANK = r"\s\v\p{Z}\x1c-\x1f\x{85}"
+_UNEVEN = f"[{_BLANK}][{_BLANK}]"
+_PLAIN = f"^ ?[^{_BLANK}]+$"
+#: Letters, digits and signs share no token, but for an apostrophe with the letters after it.
+_LETTER, _SIGN = "A-Za-zÀ-ÖØ-öø-ɏ", r"!-&(-/:-@\[-`{-~"
+_FINER_CUTS = [f"([{_LETTER}])([0-9'{_SIGN}])", f"([0-9])(['{_LETTER}{_SIGN}])", f"([{_SIGN}])([0-9{_LETTER}])"]
+
+
+class Runs(NamedTuple):
+    """Stretches of one array: ``flat[start : start + length]`` for each."""
+
+    flat: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
+
+    def joined(self, places: np.ndarray, groups: np.ndarray) -> Runs:
+        """The runs at ``places`` end to end, as one run from each of ``groups`` to the next."""
+        lengths = self.lengths[places]
+        ends = np.concatenate([[0], np.cumsum(lengths)])
+        flat = self.flat[np.repeat(self.starts[places] - ends[:-1], lengths) + np.arange(ends[-1])]
+        return Runs(flat, ends[groups[:-1]], np.diff(ends[groups]))
+
+
+def _cut_words(texts: pa.Array) -> pa.Array:
+    """Mark with a zero character where tokens always end: before a single blank, around a single line feed."""
+    uneven = pc.match_substring_regex(texts, _UNEVEN)
+    even = pc.replace_substring(pc.replace_substring(pc.if_else(uneven, "", texts), " ", "\0 "), "\n", "\0\n\0")
+    if not pc.any(uneven).as_py():
+        return even
+    others = pc.replace_substring_regex(pc.if_else(uneven, texts, ""), f"([^{_BLANK}]) ([^{_BLANK}])", "\\1\0 \\2")
+    return pc.if_else(uneven, pc.replace_substring_regex(others, f"([^{_BLANK}])\n([^{_BLANK}])", "\\1\0\n\0\\2"), even)
+
+
+def _cut_signs(words: pa.Array) -> pa.Array:
+    for pattern in _FINER_CUTS:
+        words = pc.replace_substring_regex(words, pattern, "\\1\0\\2")
+    return words
+
+
+def _distinct(marked: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct pieces between marks, which of them stands at each place, and the first place of each text."""
+    pieces = pc.split_pattern(marked, "\0")
+    coded = pieces.flatten().dictionary_encode()
+    firsts = np.concatenate([[0], np.cumsum(pc.list_value_length(pieces).to_numpy(zero_copy_only=False))])
+    return coded.dictionary, coded.indices.to_numpy(zero_copy_only=False), firsts.astype(np.int64)
 
 
 class Encoder:
     """Encodes texts with a byte-level BPE tokenizer, each distinct piece once.
 
-    The tokenizer never joins a letter or sign with a blank after it, so a text
-    may be cut before each single blank without changing its ids. Words repeat,
-    and their ids are remembered. Added tokens, such as end markers, are found in
-    the whole text before any cut.
+    Words repeat, so texts are cut where tokens always end and only the distinct
+    pieces go to the tokenizer. Texts that hold an added token, such as an end
+    marker, or a zero character are encoded whole.
     """
 
     def __init__(self, definition: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.known = Tokenizer.from_str(definition), {}
-        added = json.loads(definition).get("added_tokens") or []
-        self.added = sorted((x["content"] for x in added), key=len, reverse=True)
-        self.markers = re.compile(f"({'|'.join(map(re.escape, self.added))})")
-        # Others depend on the text around them.
-        self.plain = not any(x[how] for x in added for how in ("single_word", "lstrip", "rstrip", "normalized"))
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian 32-bit numbers."""
-        marked = {i: x for i, x in enumerate(texts) if any(y in x for y in self.added)}
-        found = self._encode_unmarked(["" if i in marked else x for i, x in enumerate(texts)])
-        for i, text in marked.items():
-            parts = self.markers.split(text) if self.plain else [text]
-            # Every second part is a marker.
-            between = self._encode_unmarked(parts[::2]) if self.plain else self._encode_whole(parts)
-            markers = [*self._encode_whole(parts[1::2]), b""]
-            found[i] = b"".join(x for both in zip(between, markers, strict=True) for x in both)
+        self.tokenizer = Tokenizer.from_str(definition)
+        vocabulary = self.tokenizer.get_vocab()
+        # Each character of a byte-level token stands for one byte.
+        self.sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.sizes[list(vocabulary.values())] = [len(x) for x in vocabulary]
+        self.kept_whole = ["\0", *(x["content"] for x in json.loads(definition).get("added_tokens") or [])]
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of each text; a null is empty."""
+        texts = pc.fill_null(texts.cast(pa.large_string()), "")
+        whole = reduce(pc.or_, (pc.match_substring(texts, x) for x in self.kept_whole))
+        words, places, firsts = _distinct(_cut_words(pc.if_else(whole, "", texts)))
+        pieces, inner_places, inner_firsts = _distinct(_cut_signs(words))
+        flat, starts, lengths = self._encode_pieces(pieces).joined(inner_places, inner_firsts).joined(places, firsts)
+        found = [flat[a : a + n] for a, n in zip(starts.tolist(), lengths.tolist(), strict=True)]
+        at = np.flatnonzero(whole.to_numpy(zero_copy_only=False))
+        for i, ids in zip(at, self._encode_whole(texts.take(pa.array(at)).to_pylist()), strict=True):
+            found[i] = ids
         return found
 
-    def _encode_whole(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, dtype="<u4").tobytes() for x in found]
-
-    def _encode_unmarked(self, texts: list[str]) -> list[bytes]:
-        pieces = [_SAFE_CUT.split(x) if _UNEVEN_SPACE.search(x) else x.replace(" ", "\0 ").split("\0") for x in texts]
-        new = set().union(*pieces) - self.known.keys()
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known, new = {}, set().union(*pieces)
-        parts = {x: _FINER_CUT.split(x) for x in new}
-        self._learn(list(set().union(*parts.values()) - self.known.keys()))
-        known = self.known
-        known.update([(x, b"".join([known[y] for y in finer])) for x, finer in parts.items() if len(finer) > 1])
-        return [b"".join(map(known.__getitem__, x)) for x in pieces]
-
-    def _learn(self, new: list[str]) -> None:
-        for at in range(0, len(new), 10_000):
-            some = new[at : at + 10_000]
-            self.known.update(zip(some, self._encode_whole(some), strict=True))
+    def _encode_whole(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(x.ids, dtype="<u4") for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _encode_pieces(self, pieces: pa.Array) -> Runs:
+        """Pieces without white space inside go many to a text, one a line; byte counts tell their ids apart."""
+        plain = pc.match_substring_regex(pieces, _PLAIN).to_numpy(zero_copy_only=False)
+        order = np.argsort(~plain, kind="stable")
+        names, n = pieces.take(pa.array(order)).to_pylist(), int(plain.sum())
+        lines = ["\n".join(names[i : min(i + 2000, n)]) + "\n" for i in range(0, n, 2000)]
+        flat = np.concatenate([np.zeros(0, "<u4"), *self._encode_whole(lines + names[n:])])
+        sizes = pc.binary_length(pieces).to_numpy(zero_copy_only=False)[order].astype(np.int64)
+        begins = np.cumsum(sizes + plain[order]) - sizes - plain[order]
+        token_ends = np.cumsum(self.sizes[flat])
+        starts, lengths = np.empty_like(begins), np.empty_like(begins)
+        starts[order] = np.searchsorted(token_ends, begins, "right")
+        lengths[order] = np.searchsorted(token_ends, begins + sizes, "right") - starts[order]
+        return Runs(flat, starts, lengths)
 
 
 @lru_cache(maxsize=2)
@@ -140,12 +181,14 @@ def write_tokens(docs: DataFrame, tokenizer_path: str, path: str) -> None:
             )
 
         for batch in batches:
-            for low in range(0, len(batch), 500):
-                some = batch.slice(low, 500)
-                for i, found in enumerate(encoder.encode([x or "" for x in some.column(1).to_pylist()])):
-                    held.append(found + end)
+            filled = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+            cuts = [0, *(np.flatnonzero(np.diff(filled // TOGETHER)) + 1).tolist(), len(batch)]
+            for low, high in pairwise(cuts):
+                some = batch.slice(low, high - low)
+                for i, found in enumerate(encoder.encode(some.column(1))):
+                    held.append(found.tobytes() + end)
                     ids.append(some.column(0).slice(i, 1))
-                    size += len(found) // 4 + 1
+                    size += len(found) + 1
                     if size >= CHUNK:
                         yield close()
                         held, ids, size, chunk = [], [], 0, chunk + 1

@@ -246,8 +246,11 @@ def test_token_files_give_back_every_id(spark, odd_docs, scratch_dir):
     assert sorted((r.doc_id or -1, r.n_tokens) for r in got) == want
     assert [r.start for r in got] == [0, *np.cumsum([r.n_tokens for r in got])[:-1]]
     encoder = token_files.Encoder(open(path, encoding="utf-8").read())
-    for text in odd:
-        assert np.frombuffer(encoder.encode([text])[0], "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    chance = random.Random(4)
+    signs = ["a", "é", "Z", "7", "12", "'s", "'", "!", "-", " ", " ", "  ", "\n", "\r", "\t", "\u00a0", "\u3000", "\x85", "\0", "中", "\u0301", "²", "😀", "×"]
+    texts = odd + ["".join(chance.choices(signs, k=chance.randint(0, 30))) for _ in range(20_000)]
+    for text, ids in zip(texts, encoder.encode(pa.array(texts)), strict=True):
+        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
 
 
 @pytest.mark.parametrize("how", [{}, {"rstrip": True}])
@@ -261,8 +264,8 @@ def test_added_tokens_are_found_before_any_cut(how):
     text = json.dumps(definition)
     encoder, tokenizer = token_files.Encoder(text), Tokenizer.from_str(text)
     texts = ["plain text", "<|endoftext|>", "a<|endoftext|><|endoftext|>  b", "it's  <| end of part |> now\n<|endoftext|>\nx", "<|endoftext"]
-    for x, ids in zip(texts, encoder.encode(texts), strict=True):
-        assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(x, add_special_tokens=False).ids
+    for x, ids in zip(texts, encoder.encode(pa.array(texts)), strict=True):
+        assert ids.tolist() == tokenizer.encode(x, add_special_tokens=False).ids
 
 
 def test_planes_round_trip():
