@@ -41,6 +41,8 @@ BLOCK = 1 << 16
 CHUNK = 1 << 18
 #: Texts are encoded together up to about so many bytes.
 TOGETHER = 16 << 20
+#: Distinct pieces whose ids a worker keeps from one block of texts to the next.
+REMEMBERED = 1_000_000
 
 _BLANK = r"\s\v\p{Z}\x1c-\x1f\x{85}"
 _UNEVEN = f"[{_BLANK}][{_BLANK}]"
@@ -106,6 +108,7 @@ class Encoder:
         # Each character of a byte-level token stands for one byte.
         self.sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self.sizes[list(vocabulary.values())] = [len(x) for x in vocabulary]
+        self._forget()
         self.kept_whole = ["\0", *(x["content"] for x in json.loads(definition).get("added_tokens") or [])]
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
@@ -114,7 +117,7 @@ class Encoder:
         whole = reduce(pc.or_, (pc.match_substring(texts, x) for x in self.kept_whole))
         words, places, firsts = _distinct(_cut_words(pc.if_else(whole, "", texts)))
         pieces, inner_places, inner_firsts = _distinct(_cut_signs(words))
-        flat, starts, lengths = self._encode_pieces(pieces).joined(inner_places, inner_firsts).joined(places, firsts)
+        flat, starts, lengths = self._look_up(pieces).joined(inner_places, inner_firsts).joined(places, firsts)
         found = [flat[a : a + n] for a, n in zip(starts.tolist(), lengths.tolist(), strict=True)]
         at = np.flatnonzero(whole.to_numpy(zero_copy_only=False))
         for i, ids in zip(at, self._encode_whole(texts.take(pa.array(at)).to_pylist()), strict=True):
@@ -124,6 +127,22 @@ class Encoder:
     def _encode_whole(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(x.ids, dtype="<u4") for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _forget(self) -> None:
+        self.known, self.store = {}, Runs(np.zeros(0, "<u4"), np.zeros(0, np.int64), np.zeros(0, np.int64))
+
+    def _look_up(self, pieces: pa.Array) -> Runs:
+        """Ids of distinct pieces, encoding only those not seen lately."""
+        names = pieces.to_pylist()
+        if len(self.known) + len(names) > REMEMBERED:
+            self._forget()
+        new = [i for i, x in enumerate(names) if x not in self.known]
+        found = self._encode_pieces(pieces.take(pa.array(new, pa.int64())))
+        more = (found.flat, found.starts + len(self.store.flat), found.lengths)
+        self.known.update((names[i], at) for at, i in enumerate(new, len(self.known)))
+        self.store = Runs(*(np.concatenate(x) for x in zip(self.store, more, strict=True)))
+        at = np.fromiter(map(self.known.__getitem__, names), np.int64, len(names))
+        return Runs(self.store.flat, self.store.starts[at], self.store.lengths[at])
+
     def _encode_pieces(self, pieces: pa.Array) -> Runs:
         """Pieces without white space inside go many to a text, one a line; byte counts tell their ids apart."""
         plain = pc.match_substring_regex(pieces, _PLAIN).to_numpy(zero_copy_only=False)
