@@ -4,7 +4,8 @@ A document fails the fixed limits when it is very short or mostly repeats
 itself. The others are compared with documents of the same language and source:
 a minimum-covariance-determinant (MCD) estimate gives each group its centre and
 covariance from the half that lies closest together, so junk cannot widen the
-norm it is judged by. Documents far out by Mahalanobis distance are rejected.
+norm it is judged by. Each estimate runs from several starts and keeps the one of
+least determinant. Documents far out by Mahalanobis distance are rejected.
 All judged statistics are shares or averages, so none grows with the text and a
 long document is not rejected for its length.
 
@@ -13,9 +14,10 @@ steps is one row per group, so a group holding most of the corpus is still
 summed by all tasks.
 
 Defined cases: a null text has no words and fails; null languages and sources
-form groups of their own; groups under ``min_group`` rows are judged together,
-by language; with still fewer rows only the fixed limits apply. Rows are judged
-one by one, so repeated rows get the same verdict. Only ``doc_id``, ``text``,
+form groups of their own. A group under ``min_group`` rows is held against its
+whole language, and a language under ``min_group`` rows against all documents,
+however few. Only where these are under ``LEAST_ROWS``, too few to show a norm, do
+the fixed limits alone apply. Rows are judged one by one, so repeated rows get the same verdict. Only ``doc_id``, ``text``,
 ``lang`` and ``source`` are read; other columns do not matter.
 """
 
@@ -23,7 +25,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from applause.llm.storage import numbered, stored
@@ -41,6 +43,10 @@ CHI2_MEDIAN = 3.357
 #: Squared distance beyond which a document is an outlier. For normal data that
 #: is one in 10**20; text statistics have longer tails, and clean text must stay.
 CUTOFF = 100.0
+#: With fewer rows there is no norm to be far from.
+LEAST_ROWS = 20
+#: Estimates begin at the medians, and at the means of so many small samples of rows.
+SAMPLED_STARTS, SAMPLE_SHARE = 2, 10
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
@@ -102,15 +108,16 @@ def judge(docs: DataFrame, cutoff: float = CUTOFF, min_group: int = 100, steps:
         "base_failed", (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     )
     grouped = _with_groups(stats, min_group)
-    judged = grouped.filter(~F.col("base_failed"))
-    fit = _start(judged)
+    judged = grouped.filter(~F.col("base_failed")).select(F.explode("norms").alias("group"), *FEATURES)
+    fit = stored(_from_medians(judged).unionByName(_from_samples(judged)), "groups")
     for _ in range(steps):
         fit = _concentrate(judged, fit)
+    fit = _tightest(fit)
     scale = _distances(judged, fit).groupBy("group").agg(F.percentile_approx("distance", 0.5).alias("middle"), F.count("*").alias("n"))
     # The central half is too narrow a measure of the whole; its median distance says by how much.
     final = stored(fit.join(scale, "group"), "groups")
     scaled = F.when(
-        ~F.col("base_failed") & (F.col("n") >= min_group), F.col("distance") * CHI2_MEDIAN / F.greatest("middle", F.lit(CHI2_MEDIAN / 2))
+        ~F.col("base_failed") & (F.col("n") >= LEAST_ROWS), F.col("distance") * CHI2_MEDIAN / F.greatest("middle", F.lit(CHI2_MEDIAN / 2))
     )
     return _distances(grouped, final, "left").withColumn("distance", scaled).select(
         *stats.columns, "distance", (~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= cutoff)).alias("kept")
@@ -126,7 +133,7 @@ def keep_good(docs: DataFrame) -> DataFrame:
 
 
 def _with_groups(stats: DataFrame, min_group: int) -> DataFrame:
-    """Add the features and the ``group`` in which each row is judged."""
+    """Add the features, the ``group`` each row is judged by and the ``norms`` it helps to estimate."""
     n = F.greatest("n_words", F.lit(1)).cast("double")
     language = F.coalesce(F.concat(F.lit("="), "lang"), F.lit("null"))
     source = F.coalesce(F.concat(F.lit("="), "source"), F.lit("null"))
@@ -134,47 +141,82 @@ def _with_groups(stats: DataFrame, min_group: int) -> DataFrame:
     ready = stats.withColumns(
         {
             "own_group": own,
+            "language": language,
             "word_length": F.log((F.col("word_chars") + 1) / n),
             "symbols": F.log1p(100 * F.col("n_symbols") / n),
             "repetition": F.asin(F.sqrt(F.least(F.col("n_repeat_words") / n, F.lit(1.0)))),
             "lines": F.asin(F.sqrt(F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1)))),
         }
     )
-    large = ready.filter(~F.col("base_failed")).groupBy("own_group").agg(F.count("*").alias("rows")).filter(F.col("rows") >= min_group)
-    return ready.join(stored(large, "sizes"), "own_group", "left").withColumn(
-        "group", F.when(F.col("rows").isNotNull(), F.col("own_group")).otherwise(language)
+    sizes = ready.filter(~F.col("base_failed")).groupBy("own_group", "language").agg(F.count("*").alias("rows"))
+    # One row per language and source from here on.
+    same, everything = Window.partitionBy("language"), F.lit("all")
+    group = (
+        F.when(F.col("rows") >= min_group, F.col("own_group"))
+        .when(F.sum("rows").over(same) >= min_group, F.col("language"))
+        .otherwise(everything)
     )
+    chosen = sizes.withColumn("group", group).withColumns(
+        {
+            "by_language": F.max(F.col("group") == F.col("language")).over(same),
+            "by_all": F.max(F.col("group") == everything).over(Window.partitionBy()),
+        }
+    )
+    norms = F.array_compact(
+        F.array(
+            F.when(F.col("group") == F.col("own_group"), F.col("own_group")),
+            F.when(F.col("by_language"), F.col("language")),
+            F.when(F.col("by_all"), everything),
+        )
+    )
+    return ready.join(stored(chosen.select("own_group", "group", norms.alias("norms")), "sizes"), "own_group", "left")
 
 
-def _start(rows: DataFrame) -> DataFrame:
+def _from_medians(rows: DataFrame) -> DataFrame:
     """Centre each group at its medians, with a diagonal spread from its quartiles."""
     quartiles = rows.groupBy("group").agg(*(F.percentile_approx(x, [0.25, 0.5, 0.75]).alias(x) for x in FEATURES))
     names = list(FEATURES)
-    return stored(
-        quartiles.select(
-            "group",
-            *(F.col(x)[1].alias(f"mean_{x}") for x in names),
-            *(
-                (F.greatest((F.col(x)[2] - F.col(x)[0]) / 1.349, F.lit(FEATURES[x])) if x == y else F.lit(0.0)).alias(f"root_{x}_{y}")
-                for i, x in enumerate(names)
-                for y in names[: i + 1]
-            ),
+    return quartiles.select(
+        "group",
+        F.lit(0).alias("start"),
+        *(F.col(x)[1].alias(f"mean_{x}") for x in names),
+        *(
+            (F.greatest((F.col(x)[2] - F.col(x)[0]) / 1.349, F.lit(FEATURES[x])) if x == y else F.lit(0.0)).alias(f"root_{x}_{y}")
+            for i, x in enumerate(names)
+            for y in names[: i + 1]
         ),
-        "groups",
     )
 
 
-def _concentrate(rows: DataFrame, fit: DataFrame) -> DataFrame:
-    """Estimate each group anew from the half of its rows nearest to the last estimate."""
-    near = _distances(rows, fit)
-    middle = near.groupBy("group").agg(F.percentile_approx("distance", 0.5).alias("middle"))
-    half = near.join(stored(middle, "middles"), "group").filter(F.col("distance") <= F.col("middle"))
+def _from_samples(rows: DataFrame) -> DataFrame:
+    """Further starting estimates of each group, each from a small hashed sample of its rows."""
+    start = F.pmod(F.xxhash64(*FEATURES), F.lit(SAMPLE_SHARE)).cast("int") + 1
+    return _moments(rows.withColumn("start", start).filter(F.col("start") <= SAMPLED_STARTS))
+
+
+def _moments(rows: DataFrame) -> DataFrame:
+    """Centre and root of the covariance of the rows of each group and start."""
     names = list(FEATURES)
     pairs = [(x, y) for i, x in enumerate(names) for y in names[: i + 1]]
-    moments = half.groupBy("group").agg(
+    moments = rows.groupBy("group", "start").agg(
         *(F.avg(x).alias(f"mean_{x}") for x in names), *(F.covar_pop(x, y).alias(f"cov_{x}_{y}") for x, y in pairs)
     )
-    return stored(_with_roots(moments, names).select("group", *(f"mean_{x}" for x in names), *(f"root_{x}_{y}" for x, y in pairs)), "groups")
+    return _with_roots(moments, names).select("group", "start", *(f"mean_{x}" for x in names), *(f"root_{x}_{y}" for x, y in pairs))
+
+
+def _tightest(fit: DataFrame) -> DataFrame:
+    """Of each group's estimates, the one whose covariance has the least determinant."""
+    size = reduce(lambda a, b: a + b, (F.log(f"root_{x}_{x}") for x in FEATURES))
+    best = F.row_number().over(Window.partitionBy("group").orderBy(size, "start"))
+    return stored(fit.withColumn("place", best).filter(F.col("place") == 1).drop("place", "start"), "groups")
+
+
+def _concentrate(rows: DataFrame, fit: DataFrame) -> DataFrame:
+    """Estimate each group anew from the half of its rows nearest to the last estimate."""
+    near = _distances(rows, fit)
+    middle = near.groupBy("group", "start").agg(F.percentile_approx("distance", 0.5).alias("middle"))
+    half = near.join(stored(middle, "middles"), ["group", "start"]).filter(F.col("distance") <= F.col("middle"))
+    return stored(_moments(half), "groups")
 
 
 def _with_roots(moments: DataFrame, names: list[str]) -> DataFrame:
