@@ -5,7 +5,9 @@ end, these expected copies reach from 0 to their sum; with one random offset per
 source, a document is taken once for each whole number that its stretch crosses.
 A source expected 0.4 times thus gives two documents of every five, evenly
 spread over its order. That order runs by document size, so the words taken stay
-close to the target and not only the number of documents.
+close to the target and not only the number of documents. The offset is one of
+``OFFSETS`` evenly spaced ones from a hashed start: the one whose words come nearest
+to the target, which matters for sources of a few documents.
 
 The running sum needs no single ordered pass: rows are numbered within slices of
 a source, and only the slices' counts (at most ``CLASSES * SLICES`` a source) are
@@ -27,6 +29,7 @@ from applause.llm.text import WORD, full_text
 #: A source is repeated at most so often.
 MAX_REPEATS = 3
 SLICES = 64
+OFFSETS = 32
 
 
 def word_count(text: Column) -> Column:
@@ -70,32 +73,53 @@ def with_copies(docs: DataFrame, rates: DataFrame, size: str, key: str, seed: in
     ``rates`` has ``source`` and ``rate``, the expected copies of each of its
     documents. ``size`` and ``key`` name the columns that order a source's rows.
     """
-    # Size classes grow by an eighth of a doubling; within one, a hash deals rows into slices.
-    order = docs.withColumns(
+    numbers = docs.select("source", F.col(size).alias("mix_size"), F.col(key).alias("mix_key"))
+    starts = _slice_starts(_ordered(numbers, "mix_size", "mix_key", seed), rates)
+    first = F.pmod(F.xxhash64(F.lit(seed + 1), F.col("source")), F.lit(1 << 20)) / F.lit(float(1 << 20))
+    offsets = [F.pmod(first + F.lit(i / OFFSETS), F.lit(1.0)) for i in range(OFFSETS)]
+    # Only numbers are read to choose the offsets; the rows themselves pass once.
+    taken = _placed(numbers, starts, "mix_size", "mix_key", seed).groupBy("source").agg(
+        (F.first("mix_rate") * F.sum("mix_size")).alias("aim"), *(F.sum(F.col("mix_size") * _copies(x)).alias(f"words_{i}") for i, x in enumerate(offsets))
+    )
+    nearest = F.array_min(F.array(*(F.struct(F.abs(F.col(f"words_{i}") - F.col("aim")), x) for i, x in enumerate(offsets))))
+    chosen = stored(taken.select(F.col("source").alias("mix_source"), nearest["col2"].alias("mix_offset")), "offsets")
+    placed = _placed(docs, starts, size, key, seed).join(chosen, F.col("source").eqNullSafe(F.col("mix_source")))
+    return placed.select(*docs.columns, _copies(F.col("mix_offset")).cast("int").alias(name))
+
+
+def _copies(offset: Column) -> Column:
+    """How many whole numbers a row's stretch crosses after ``offset``."""
+    at = F.col("mix_start") + F.col("mix_at")
+    return F.least(F.floor(offset + F.col("mix_rate") * (at + 1)) - F.floor(offset + F.col("mix_rate") * at), F.ceil("mix_rate"))
+
+
+def _ordered(docs: DataFrame, size: str, key: str, seed: int) -> DataFrame:
+    """Size classes grow by an eighth of a doubling; within one, a hash deals rows into slices."""
+    return docs.withColumns(
         {
             "mix_class": F.floor(8 * F.log2(F.col(size) + F.lit(1.0))).cast("int"),
             "mix_hash": F.xxhash64(F.lit(seed), F.col(key)),
         }
     ).withColumn("mix_slice", F.pmod("mix_hash", F.lit(SLICES)).cast("int"))
+
+
+def _slice_starts(order: DataFrame, rates: DataFrame) -> DataFrame:
+    """For each slice, how many rows of its source come before it, and the source's rate."""
     slices = order.groupBy("source", "mix_class", "mix_slice").agg(F.count("*").alias("mix_rows"))
     before = Window.partitionBy("source").orderBy("mix_class", "mix_slice").rowsBetween(Window.unboundedPreceding, -1)
     starts = slices.withColumn("mix_start", F.coalesce(F.sum("mix_rows").over(before), F.lit(0))).join(
         rates.select(F.col("source").alias("rate_source"), F.col("rate").alias("mix_rate")), F.col("source").eqNullSafe(F.col("rate_source"))
     )
-    starts = stored(
-        starts.select(
-            F.col("source").alias("s"), F.col("mix_class").alias("c"), F.col("mix_slice").alias("l"), "mix_start", "mix_rate"
-        ),
-        "slices",
-    )
+    named = starts.select(F.col("source").alias("s"), F.col("mix_class").alias("c"), F.col("mix_slice").alias("l"), "mix_start", "mix_rate")
+    return stored(named, "slices")
+
+
+def _placed(docs: DataFrame, starts: DataFrame, size: str, key: str, seed: int) -> DataFrame:
+    """Add each row's place in its slice, ``mix_at``, and what ``starts`` has for the slice."""
     within = Window.partitionBy("source", "mix_class", "mix_slice").orderBy("mix_hash", size, key)
-    placed = order.withColumn("mix_at", F.row_number().over(within) - 1).join(
+    return _ordered(docs, size, key, seed).withColumn("mix_at", F.row_number().over(within) - 1).join(
         starts, F.col("source").eqNullSafe(F.col("s")) & (F.col("mix_class") == F.col("c")) & (F.col("mix_slice") == F.col("l"))
     )
-    offset = F.pmod(F.xxhash64(F.lit(seed + 1), F.col("source")), F.lit(1 << 20)) / F.lit(float(1 << 20))
-    at = F.col("mix_start") + F.col("mix_at")
-    copies = F.floor(offset + F.col("mix_rate") * (at + 1)) - F.floor(offset + F.col("mix_rate") * at)
-    return placed.select(*docs.columns, F.least(copies, F.ceil("mix_rate")).cast("int").alias(name))
 
 
 def plan_mix(docs: DataFrame, seed: int = 0) -> DataFrame:

@@ -71,6 +71,23 @@ def test_junk_is_an_outlier_and_prose_is_not(spark):
     assert {r.doc_id for r in rows if not r.kept} == set(range(300, 305))
 
 
+@pytest.mark.parametrize("clean", [30, 60, 120])
+def test_junk_is_rejected_in_tables_of_any_size(spark, clean):
+    junk = " ".join(x + "$$$" for x in prose(900).split())
+    docs = corpus(spark, [prose(i, 40 + i % 90) for i in range(clean)] + [junk])
+    # A language with this one text only is held against all documents.
+    alone = corpus(spark, [junk], lang="xx", source=None).withColumn("doc_id", F.lit(1000).cast("long"))
+    assert {r.doc_id for r in quality.judge(docs.unionAll(alone)).collect() if not r.kept} == {clean, 1000}
+
+
+def test_small_sources_come_near_their_targets(spark):
+    chance = random.Random(8)
+    rows = [(i, f"s{i % 6}", "w " * chance.randint(20, 400)) for i in range(60)]
+    mixed = mixing.plan_mix(spark.createDataFrame(rows, "doc_id bigint, source string, text string"))
+    for r in mixed.groupBy("source").agg(F.first("target").alias("target"), F.sum(F.col("size") * F.col("copies")).alias("taken")).collect():
+        assert abs(r.taken - r.target) < 0.15 * r.target, r
+
+
 def test_long_clean_text_is_kept(spark):
     lines = [prose(i, 10) for i in range(10_000)]
     lines[5000:5040] = lines[:40]
