@@ -41,3 +41,8 @@ def test_json_parsed_once_per_record(spark, sf001):
 
     plan = _plan(counted_records(spark, sf001, ["emoji_type", "event_time"]))
     assert plan.count("from_json(") == 1
+
+
+def test_records_are_not_gathered_to_meet_subscriptions(spark, sf001):
+    # The left side of the join holds the records.
+    assert "BuildLeft" not in _plan(FO.deliveries(spark, sf001))
