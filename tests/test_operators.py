@@ -9,6 +9,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
+from applause.operators.audience import idle_sessions
 from applause.operators.intervals import contained_in, with_covering_spans
 from applause.operators.quantiles import exact_quantiles
 from applause.operators.ranking import top_k
@@ -146,3 +147,22 @@ def test_exact_quantiles_many_rounds_and_hot_group(spark):
         row = got[got["k"].isna()].iloc[0] if pd.isna(k) else got[got["k"] == k].iloc[0]
         for name, q in fr.items():
             assert row[name] == vals[max(int(np.ceil(q * len(vals))), 1) - 1], (k, name)
+
+
+def test_idle_sessions_count_what_each_subscription_receives(spark):
+    # Times in seconds, made up for the test: bursts at 0-30, 60 and 200-215.
+    points = spark.createDataFrame([(t,) for t in (0, 15, 30, 60, 200, 215, 215)], "s int").select(F.timestamp_seconds("s").alias("t"))
+    rows = [("all", 0, None), ("within", 10, 14), ("cut", 10, 30), ("merged", 40, 61), ("apart", 39, 61), ("empty", 60, 60), ("after", 300, None)]
+    subs = spark.createDataFrame(rows, "client_id string, a int, b int").select(
+        "client_id", F.timestamp_seconds("a").alias("start_ts"), F.timestamp_seconds("b").alias("effective_end")
+    )
+    got = idle_sessions(subs, points, 20.0).select("client_id", F.unix_seconds("session_start"), F.unix_seconds("last"), "lines")
+    assert {tuple(r) for r in got.collect()} == {
+        ("all", 0, 30, 4), ("all", 60, 60, 1), ("all", 200, 215, 3),
+        ("within", 10, 10, 1),
+        ("cut", 10, 15, 2),
+        ("merged", 40, 60, 2),
+        ("apart", 39, 39, 1), ("apart", 60, 60, 1),
+        ("empty", 60, 60, 1),
+        ("after", 300, 300, 1),
+    }
