@@ -4,7 +4,9 @@ no row-at-a-time Python in the hot queries."""
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from applause.operators.audience import receivers
 from applause.plans import fanout as FO
 from applause.plans import reactions as R
 from applause.plans import topic as TP
@@ -46,3 +48,9 @@ def test_json_parsed_once_per_record(spark, sf001):
 def test_records_are_not_gathered_to_meet_subscriptions(spark, sf001):
     # The left side of the join holds the records.
     assert "BuildLeft" not in _plan(FO.deliveries(spark, sf001))
+
+
+def test_spans_of_receivers_are_stored_before_they_are_joined(spark, sf001):
+    subs = FO.live_subscriptions(spark, sf001)
+    plan = _plan(receivers(subs, subs.select(F.col("start_ts").alias("t")), 3600))
+    assert "explode(sequence" not in plan
