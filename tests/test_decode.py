@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from applause.functions.event_time import parse_event_time
 from applause.functions.payload import decode_payload
+from applause.operators.decode import decode_records
 from applause.plans.reactions import typed_reactions
 from tests import bruteforce as bf
 from tests.helpers import assert_same_rows, typed
@@ -96,3 +97,25 @@ def test_typed_reactions_match_plain_rules(spark, data_dir, folder):
     expected = typed(root)
     cols = ["partition", "offset", "create_time", "state", "user_id", "emoji_type", "timestamp_text", "event_time"]
     assert_same_rows(typed_reactions(spark, root), expected, cols)
+
+
+# Made-up payloads that look plain but hold numbers, repeated keys or more than one object.
+NEARLY_PLAIN = [
+    b'{"user_id": 2.0, "emoji_type": "2", "timestamp": "2.0"}',
+    b'{"user_id": -0, "emoji_type": 7, "timestamp": true}',
+    b'{"user_id": "[1", "emoji_type": "-0", "timestamp": [1]}',
+    b'{"user_id": "a", "emoji_type": "b", "timestamp": "c", "user_id": null}',
+    b'{"user_id": "a", "emoji_type": "b}", "timestamp": "c"}',
+    b'{"user_id": "a", "emoji_type": "b", "timestamp": "c", "extra": 12345678901234567890123456789012345678901}',
+    b'{"user_id": "a\tb", "emoji_type": "b", "timestamp": "c"}',
+    b'{"user_id": "a", "emoji_type": "b", "timestamp": NaN}',
+]
+
+
+def test_the_quick_way_decodes_like_the_long_one(spark):
+    payloads = PAYLOADS + [p for p, _ in STRICT] + NEARLY_PLAIN
+    df = spark.createDataFrame([(0, i, p) for i, p in enumerate(payloads)], "partition int, offset bigint, value binary")
+    decoded = decode_records(df.withColumn("timestamp", F.current_timestamp()), ("filled",))
+    assert "variant" in decoded._jdf.queryExecution().executedPlan().toString().lower()
+    got = {r["offset"]: tuple(r)[1:] for r in decoded.select("offset", "state", "user_id", "emoji_type", "timestamp_text").collect()}
+    assert [got[i] for i in range(len(payloads))] == [bf.decode(p) for p in payloads]
