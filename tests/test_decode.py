@@ -118,4 +118,5 @@ def test_the_quick_way_decodes_like_the_long_one(spark):
     decoded = decode_records(df.withColumn("timestamp", F.current_timestamp()), ("filled",))
     assert "variant" in decoded._jdf.queryExecution().executedPlan().toString().lower()
     got = {r["offset"]: tuple(r)[1:] for r in decoded.select("offset", "state", "user_id", "emoji_type", "timestamp_text").collect()}
-    assert [got[i] for i in range(len(payloads))] == [bf.decode(p) for p in payloads]
+    long = df.select("offset", decode_payload(F.col("value")).alias("d")).select("offset", "d.state", "d.user_id", "d.emoji_type", "d.timestamp_text")
+    assert got == {r["offset"]: tuple(r)[1:] for r in long.collect()}

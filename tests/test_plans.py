@@ -54,3 +54,11 @@ def test_spans_of_receivers_are_stored_before_they_are_joined(spark, sf001):
     subs = FO.live_subscriptions(spark, sf001)
     plan = _plan(receivers(subs, subs.select(F.col("start_ts").alias("t")), 3600))
     assert "explode(sequence" not in plan
+
+
+def _below_lowest_exchange(df) -> str:
+    return _plan(df).rsplit("Exchange hashpartitioning", 1)[1]
+
+
+def test_records_are_shuffled_before_copies_are_sought(spark, sf001):
+    assert "Aggregate" not in _below_lowest_exchange(R.typed_reactions(spark, sf001))
