@@ -62,3 +62,7 @@ def _below_lowest_exchange(df) -> str:
 
 def test_records_are_shuffled_before_copies_are_sought(spark, sf001):
     assert "Aggregate" not in _below_lowest_exchange(R.typed_reactions(spark, sf001))
+
+
+def test_payloads_that_come_once_are_not_ordered_to_find_resends(spark, sf001):
+    assert "Window" not in _plan(TP._without_resends(spark, sf001))
