@@ -64,5 +64,9 @@ def test_records_are_shuffled_before_copies_are_sought(spark, sf001):
     assert "Aggregate" not in _below_lowest_exchange(R.typed_reactions(spark, sf001))
 
 
+def test_time_texts_are_not_shuffled_to_count_their_shapes(spark, sf001):
+    assert "Aggregate" not in _below_lowest_exchange(TP.timestamp_shape_census(spark, sf001))
+
+
 def test_payloads_that_come_once_are_not_ordered_to_find_resends(spark, sf001):
     assert "Window" not in _plan(TP._without_resends(spark, sf001))
