@@ -70,3 +70,7 @@ def test_time_texts_are_not_shuffled_to_count_their_shapes(spark, sf001):
 
 def test_payloads_that_come_once_are_not_ordered_to_find_resends(spark, sf001):
     assert "Window" not in _plan(TP._without_resends(spark, sf001))
+
+
+def test_clock_skew_decodes_records_once(spark, sf001):
+    assert "reaction_topic" not in _plan(TP.producer_clock_skew(spark, sf001))
