@@ -74,3 +74,7 @@ def test_payloads_that_come_once_are_not_ordered_to_find_resends(spark, sf001):
 
 def test_clock_skew_decodes_records_once(spark, sf001):
     assert "reaction_topic" not in _plan(TP.producer_clock_skew(spark, sf001))
+
+
+def test_delivery_counts_decode_records_once(spark, sf001):
+    assert "reaction_topic" not in _plan(FO.delivery_counts(spark, sf001))
