@@ -10,6 +10,7 @@ from applause.operators.audience import receivers
 from applause.plans import fanout as FO
 from applause.plans import reactions as R
 from applause.plans import topic as TP
+from applause.plans.senders import sender_features
 
 
 def _plan(df) -> str:
@@ -78,3 +79,7 @@ def test_clock_skew_decodes_records_once(spark, sf001):
 
 def test_delivery_counts_decode_records_once(spark, sf001):
     assert "reaction_topic" not in _plan(FO.delivery_counts(spark, sf001))
+
+
+def test_sender_features_decode_records_once(spark, sf001):
+    assert "reaction_topic" not in _plan(sender_features(spark, sf001))
