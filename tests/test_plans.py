@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from applause.operators.audience import receivers
 from applause.plans import fanout as FO
 from applause.plans import reactions as R
+from applause.plans import reports
 from applause.plans import topic as TP
 from applause.plans.senders import sender_features
 
@@ -83,3 +84,12 @@ def test_delivery_counts_decode_records_once(spark, sf001):
 
 def test_sender_features_decode_records_once(spark, sf001):
     assert "reaction_topic" not in _plan(sender_features(spark, sf001))
+
+
+def test_parts_of_the_day_report_are_not_joined(spark):
+    # Made-up counts of two days.
+    a = spark.sql("SELECT DATE'2025-05-05' AS day, 3L AS reactions")
+    b = spark.sql("SELECT DATE'2025-05-05' AS day, 2L AS viewers UNION ALL SELECT DATE'2025-05-06', 4L")
+    out = reports.by_day([a, b])
+    assert "Join" not in _plan(out)
+    assert sorted((r.day.day, r.reactions, r.viewers) for r in out.collect()) == [(5, 3, 2), (6, None, 4)]
