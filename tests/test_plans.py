@@ -93,3 +93,8 @@ def test_parts_of_the_day_report_are_not_joined(spark):
     out = reports.by_day([a, b])
     assert "Join" not in _plan(out)
     assert sorted((r.day.day, r.reactions, r.viewers) for r in out.collect()) == [(5, 3, 2), (6, None, 4)]
+
+
+def test_feed_lines_are_numbered_without_a_shuffle(spark, sf001):
+    plan = _plan(FO.feed_rows(spark, sf001))
+    assert "Window" not in plan and "Exchange hashpartitioning" not in plan
