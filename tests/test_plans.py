@@ -12,6 +12,7 @@ from applause.plans import reactions as R
 from applause.plans import reports
 from applause.plans import topic as TP
 from applause.plans.senders import sender_features
+from applause.streaming.live_feed import live_feed_service
 
 
 def _plan(df) -> str:
@@ -98,3 +99,10 @@ def test_parts_of_the_day_report_are_not_joined(spark):
 def test_feed_lines_are_numbered_without_a_shuffle(spark, sf001):
     plan = _plan(FO.feed_rows(spark, sf001))
     assert "Window" not in plan and "Exchange hashpartitioning" not in plan
+
+
+def test_lines_never_taken_back_are_read_without_a_shuffle(spark, sf001):
+    plan = _plan(live_feed_service(spark, sf001)).splitlines()
+    branch = [line for line in plan if line.lstrip().startswith(":")]
+    assert any("FileScan" in line for line in branch)
+    assert not any("Exchange hashpartitioning" in line for line in branch)
