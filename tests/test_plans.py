@@ -11,7 +11,7 @@ from applause.plans import fanout as FO
 from applause.plans import reactions as R
 from applause.plans import reports
 from applause.plans import topic as TP
-from applause.plans.senders import sender_features
+from applause.plans.senders import sender_features, sender_sessions
 from applause.streaming.live_feed import live_feed_service
 
 
@@ -106,3 +106,7 @@ def test_lines_never_taken_back_are_read_without_a_shuffle(spark, sf001):
     branch = [line for line in plan if line.lstrip().startswith(":")]
     assert any("FileScan" in line for line in branch)
     assert not any("Exchange hashpartitioning" in line for line in branch)
+
+
+def test_sender_sessions_do_not_join_reactions_to_earlier_ones(spark, sf001):
+    assert "Join" not in _plan(sender_sessions(spark, sf001))
