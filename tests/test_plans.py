@@ -11,7 +11,7 @@ from applause.plans import fanout as FO
 from applause.plans import reactions as R
 from applause.plans import reports
 from applause.plans import topic as TP
-from applause.plans.senders import sender_features, sender_sessions
+from applause.plans.senders import emoji_switch_pairs, sender_features, sender_sessions
 from applause.streaming.live_feed import live_feed_service
 
 
@@ -110,3 +110,8 @@ def test_lines_never_taken_back_are_read_without_a_shuffle(spark, sf001):
 
 def test_sender_sessions_do_not_join_reactions_to_earlier_ones(spark, sf001):
     assert "Join" not in _plan(sender_sessions(spark, sf001))
+
+
+def test_emoji_switches_do_not_join_reactions_to_earlier_ones(spark, sf001):
+    # The two joins that are left concern minutes.
+    assert _plan(emoji_switch_pairs(spark, sf001)).count("Join") == 2
