@@ -67,6 +67,12 @@ def test_records_are_shuffled_before_copies_are_sought(spark, sf001):
     assert "Aggregate" not in _below_lowest_exchange(R.typed_reactions(spark, sf001))
 
 
+def test_records_are_dealt_out_before_they_are_decoded(spark, sf001):
+    plan = _plan(TP.future_event_records(spark, sf001))
+    assert "Generate" not in plan.rsplit("REPARTITION_BY_COL", 1)[1]
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_time_texts_are_not_shuffled_to_count_their_shapes(spark, sf001):
     assert "Aggregate" not in _below_lowest_exchange(TP.timestamp_shape_census(spark, sf001))
 
